@@ -30,28 +30,27 @@ def number_rows(
     """
     keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)
     sorted_rows = materialize(df.orderBy(*keys).withColumn("_row", F.monotonically_increasing_id()))
-    part = F.shiftright("_row", 33).alias("_part")
-    stats = sorted_rows.groupBy(part, *partition_by).agg(
+    groups = [F.col(c).alias(f"_g{i}") for i, c in enumerate(partition_by)]
+    group_names = [f"_g{i}" for i in range(len(partition_by))]
+    stats = sorted_rows.groupBy(F.shiftright("_row", 33).alias("_part"), *groups).agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     before = (
-        Window.partitionBy(*partition_by)
-        .orderBy("_part")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*group_names).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     )
-    stats = stats.select(
-        "_part",
-        *partition_by,
-        "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+    stats = bounded_broadcast(
+        stats.select(
+            "_part",
+            *group_names,
+            "_first",
+            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        )
     )
-    stats = bounded_broadcast(stats)
     cond = F.shiftright(sorted_rows["_row"], 33) == stats["_part"]
-    for c in partition_by:
-        cond = cond & sorted_rows[c].eqNullSafe(stats[c])
-    joined = sorted_rows.join(stats, cond)
-    position = (stats["_offset"] + sorted_rows["_row"] - stats["_first"] + 1).alias(name)
-    return joined.select(*[sorted_rows[c] for c in df.columns], position)
+    for c, g in zip(partition_by, group_names):
+        cond = cond & sorted_rows[c].eqNullSafe(stats[g])
+    position = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias(name)
+    return sorted_rows.join(stats, cond).select(*df.columns, position)
 
 
 def top_k_per_group(

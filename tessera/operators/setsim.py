@@ -80,14 +80,16 @@ def candidate_pairs(
     right_prefix: DataFrame | None,
     tau: float | None,
     group_by: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Distinct ``rec_l, rec_r`` sharing a prefix token (and the group columns).
 
     With ``right_prefix`` None this is a self join and only ``rec_l < rec_r`` is
     kept. With ``tau`` set, pairs whose sizes alone rule out the threshold are
-    dropped inside the join.
+    dropped inside the join. ``carry`` names posting columns returned with
+    suffixes ``_l`` / ``_r``.
     """
-    cols = ["rec", "size", "token", *group_by]
+    cols = ["rec", "size", "token", *group_by, *[c for c in carry if c not in group_by]]
     l = _suffixed(left_prefix, "_l", cols)
     r = _suffixed(right_prefix if right_prefix is not None else left_prefix, "_r", cols)
     cond = l["token_l"] == r["token_r"]
@@ -97,7 +99,8 @@ def candidate_pairs(
         cond = cond & (l["rec_l"] < r["rec_r"])
     if tau is not None:
         cond = cond & length_compatible(l["size_l"], r["size_r"], tau)
-    return l.join(r, cond).select("rec_l", "rec_r").distinct()
+    extra = [f"{c}{s}" for c in carry for s in ("_l", "_r")]
+    return l.join(r, cond).select("rec_l", "rec_r", *extra).distinct()
 
 
 def verify_pairs(
