@@ -24,10 +24,11 @@ DEFAULT_ROWS = 3
 
 def band_keys(records: DataFrame, bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS, seed: int = 0) -> DataFrame:
     """``rec, band, bucket`` for every non-empty record and band."""
-    sig = [
-        F.array_min(F.transform("tokens", lambda t, i=i: F.xxhash64(F.lit(seed * 1_000_003 + i), t)))
-        for i in range(bands * rows)
-    ]
+    def min_hash(i: int):
+        salt = F.lit(seed * 1_000_003 + i)
+        return F.array_min(F.transform("tokens", lambda t: F.xxhash64(salt, t)))
+
+    sig = [min_hash(i) for i in range(bands * rows)]
     keyed = F.array(
         *[
             F.struct(
