@@ -52,17 +52,29 @@ def order_tokens(records: DataFrame, freq: DataFrame, keep: Sequence[str] = ())
 
 
 def prefix_postings(
-    records: DataFrame, freq: DataFrame, tau: float, keep: Sequence[str] = ()
+    records: DataFrame,
+    freq: DataFrame,
+    tau: float,
+    keep: Sequence[str] = (),
+    unseen_first: bool = False,
 ) -> DataFrame:
     """The prefix tokens of every record: ``rec, *keep, size, pos, token``.
 
     ``pos`` is the token's 1-based place in the record's rare-first order; only
     places up to the prefix length for ``tau`` are kept. Empty sets post nothing.
     The window is per record, so no group is larger than one record.
+
+    With ``unseen_first``, tokens missing from ``freq`` count as 0 and so come
+    first; this extends an order built on one collection to new records
+    without changing it for the old ones.
     """
     ex = records.select(
         "rec", *keep, F.size("tokens").alias("size"), F.explode("tokens").alias("token")
-    ).join(freq, "token")
+    )
+    if unseen_first:
+        ex = ex.join(freq, "token", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    else:
+        ex = ex.join(freq, "token")
     w = Window.partitionBy("rec").orderBy("n", "token")
     return (
         ex.withColumn("pos", F.row_number().over(w).cast("long"))

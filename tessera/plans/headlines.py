@@ -72,9 +72,13 @@ def term_total_by_year(headlines: DataFrame, terms: DataFrame) -> DataFrame:
 
 def tfidf(headlines: DataFrame, terms: DataFrame) -> DataFrame:
     """``year, term, tf, df, weight`` for every term of every year it occurs in."""
-    tf = term_frequency(terms)
+    return tfidf_from_counts(term_frequency(terms), headlines.select("year"))
+
+
+def tfidf_from_counts(tf: DataFrame, years: DataFrame) -> DataFrame:
+    """TF-IDF weights from ``year, term, tf`` counts and the ``year`` of every headline."""
     df = years_per_term(tf)
-    n = F.broadcast(year_count(headlines))  # exactly one row
+    n = F.broadcast(year_count(years))  # exactly one row
     weight = F.round(F.col("tf") * F.log10(F.col("n_years") / F.col("df")), 6)
     return (
         tf.join(df, "term")
