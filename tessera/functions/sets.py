@@ -34,10 +34,20 @@ def lowered_threshold(tau: float) -> Decimal:
     A pair passes when round(sim, 6) >= tau, i.e. for sims a little below tau.
     Filters therefore use tau - 1e-6, which is below every passing sim.
     """
-    t = Decimal(str(tau)) - Decimal("0.000001")
     if not (Decimal(0) < Decimal(str(tau)) <= Decimal(1)):
         raise ValueError(f"threshold must lie in (0, 1], got {tau}")
-    return t
+    return Decimal(str(tau)) - Decimal("0.000001")
+
+
+_SCALE = 10**SCORE_SCALE
+
+
+def _scaled_threshold(tau: float) -> int:
+    """t = tau - 1e-6 as an integer count of millionths (t = T / 10^6 exactly)."""
+    t = lowered_threshold(tau) * _SCALE
+    if t != t.to_integral_value():
+        raise ValueError(f"threshold must have at most {SCORE_SCALE} decimals, got {tau}")
+    return int(t)
 
 
 def prefix_length(size: Column, tau: float) -> Column:
@@ -53,7 +63,43 @@ def prefix_length(size: Column, tau: float) -> Column:
 
 def length_compatible(size_a: Column, size_b: Column, tau: float) -> Column:
     """Necessary condition for Jaccard >= t: min(|A|, |B|) >= t * max(|A|, |B|)."""
-    t = lowered_threshold(tau)
-    return F.least(size_a, size_b).cast("decimal(20,0)") >= F.lit(t).cast("decimal(8,6)") * F.greatest(
-        size_a, size_b
-    ).cast("decimal(20,0)")
+    big_t = _scaled_threshold(tau)
+    return F.least(size_a, size_b).cast("long") * _SCALE >= F.greatest(size_a, size_b).cast("long") * big_t
+
+
+def position_compatible(
+    size_a: Column, pos_a: Column, size_b: Column, pos_b: Column, tau: float
+) -> Column:
+    """Positional filter for a shared prefix token at 1-based places ``pos_a``, ``pos_b``.
+
+    If this token is the pair's first common one in the global order, at most
+    ``1 + min(|A| - pos_a, |B| - pos_b)`` tokens are shared, while Jaccard >= t
+    needs ``t / (1 + t) * (|A| + |B|)``. A qualifying pair always passes at its
+    first common token, so rows failing here can be dropped before the pairs
+    are de-duplicated. Exact integer arithmetic: (1 + t) * room >= t * (|A| + |B|).
+    """
+    big_t = _scaled_threshold(tau)
+    room = (F.least(size_a - pos_a, size_b - pos_b) + 1).cast("long")
+    return room * (_SCALE + big_t) >= (size_a + size_b).cast("long") * big_t
+
+
+def tfidf_weight(tf: Column | str, n_groups: Column | str, df: Column | str) -> Column:
+    """``round(tf * log10(N / df), 6)``: raw counts, base-10 log, no smoothing; 0 when df = N."""
+    return round_score(col(tf) * F.log10(col(n_groups) / col(df)))
+
+
+def top_k_in_array(items: Column | str, k: int, score: str = "weight", name: str = "term") -> Column:
+    """The first k structs of an array, by ``score`` descending then ``name`` ascending."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+
+    def compare(a: Column, b: Column) -> Column:
+        return (
+            F.when(a[score] > b[score], -1)
+            .when(a[score] < b[score], 1)
+            .when(a[name] < b[name], -1)
+            .when(a[name] > b[name], 1)
+            .otherwise(0)
+        )
+
+    return F.slice(F.array_sort(col(items), compare), 1, k)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.setsim import verify_pairs
+from tessera.operators.setsim import encode, token_frequency, token_order, verify_pairs
 
 DEFAULT_BANDS = 20
 DEFAULT_ROWS = 3
@@ -57,4 +57,7 @@ def minhash_join(
     lk = band_keys(left, bands, rows, seed).select(F.col("rec").alias("rec_l"), "band", "bucket")
     rk = band_keys(right, bands, rows, seed).select(F.col("rec").alias("rec_r"), "band", "bucket")
     cands = lk.join(rk, ["band", "bucket"]).select("rec_l", "rec_r").distinct()
-    return verify_pairs(cands, left, right, tau)
+    order = token_order(token_frequency(left, right))
+    lkeep = [c for c in left.columns if c not in ("rec", "tokens")]
+    rkeep = [c for c in right.columns if c not in ("rec", "tokens")]
+    return verify_pairs(cands, encode(left, order, lkeep), encode(right, order, rkeep), tau)

@@ -24,9 +24,10 @@ def number_rows(
     sorts each whole group in one task, which fails when one group holds a large
     share of the rows. Here the rows are range-partitioned and sorted on the
     group and order keys together, so a hot group spreads over many partitions.
-    After a checkpoint fixes the per-partition row ids, a small table with one
-    row per (partition, group) gives each group's running offset, and every
-    row's position is its offset plus its index within the partition.
+    Once the sorted rows and their per-partition row ids are written out, a
+    small table with one row per (partition, group) gives each group's running
+    offset, and every row's position is its offset plus its index within the
+    partition.
     """
     keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)
     sorted_rows = materialize(df.orderBy(*keys).withColumn("_row", F.monotonically_increasing_id()))
@@ -38,14 +39,15 @@ def number_rows(
     before = (
         Window.partitionBy(*group_names).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     )
-    stats = bounded_broadcast(
-        stats.select(
-            "_part",
-            *group_names,
-            "_first",
-            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        )
+    stats = stats.select(
+        "_part",
+        *group_names,
+        "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
+    # Without groups there is one row per partition, a bound known in advance;
+    # with groups the row count is checked before broadcasting.
+    stats = F.broadcast(stats) if not partition_by else bounded_broadcast(stats)
     cond = F.shiftright(sorted_rows["_row"], 33) == stats["_part"]
     for c, g in zip(partition_by, group_names):
         cond = cond & sorted_rows[c].eqNullSafe(stats[g])
@@ -85,3 +87,13 @@ def share_of_group_total(
     return df.join(totals, list(group_by)).withColumn(
         name, F.col(value) / F.col("_total")
     ).drop("_total")
+
+
+def sort_within_key(df: DataFrame, key: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
+    """Cluster rows by ``key`` and sort each partition by key, then ``order_by``.
+
+    Each key's rows end up together and in order inside one partition without
+    a total order across partitions: the cheaper layout when a report only
+    needs each key's block sorted.
+    """
+    return df.repartition(*key).sortWithinPartitions(*[F.col(c) for c in key], *order_by)

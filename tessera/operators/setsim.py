@@ -6,13 +6,17 @@ rounded half-up to 6 places, is at least ``tau``.
 
 Plan (all DataFrame operations, no Python per row):
 
-1. Count each token's records; tokens are ordered rarest first, ties by token.
-2. Each record posts only its first ``p = n - ceil(n * t) + 1`` tokens in that
-   order (``t = tau - 1e-6``); two sets with Jaccard >= t must share one of them.
-3. Equi-join the postings on token (plus optional group columns), keeping only
-   length-compatible pairs, and de-duplicate the candidate ids. Only ids are
-   shuffled here, never token arrays.
-4. Join the token arrays back to the distinct candidates and verify exactly.
+1. Count each token's records and number the tokens rarest first (count, then
+   token). The number (``tid``) is the token's place in this global order.
+2. Re-encode each record as the sorted array of its token numbers, so its
+   rarest tokens come first and set operations work on integers.
+3. Each record posts only its first ``p = n - ceil(n * t) + 1`` numbers
+   (``t = tau - 1e-6``); two sets with Jaccard >= t must share one of them.
+4. Equi-join the postings on the token number (plus optional group columns),
+   keeping only pairs whose sizes and token positions still allow the
+   threshold (length and positional filters), and de-duplicate the candidate
+   ids. Only ids are shuffled here, never token arrays.
+5. Join the encoded arrays back to the distinct candidates and verify exactly.
 
 Hot tokens sort last, so they rarely reach a prefix; a token that is still
 shared by many prefixes gives a large join bucket, which adaptive skew handling
@@ -26,7 +30,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.sets import jaccard, length_compatible, prefix_length, round_score
+from tessera.functions.sets import (
+    jaccard_from_overlap,
+    length_compatible,
+    position_compatible,
+    prefix_length,
+    round_score,
+)
+from tessera.operators.ranking import number_rows
+from tessera.runtime import materialize
 
 
 def token_frequency(*record_sets: DataFrame) -> DataFrame:
@@ -38,6 +50,11 @@ def token_frequency(*record_sets: DataFrame) -> DataFrame:
     return exploded.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
 
 
+def token_order(freq: DataFrame) -> DataFrame:
+    """``token, n, tid``: tokens numbered 1.. rarest first, ties by token."""
+    return number_rows(freq, [F.col("n").asc(), F.col("token").asc()], name="tid")
+
+
 def order_tokens(records: DataFrame, freq: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each record's tokens reordered rarest first (count, then token).
 
@@ -52,29 +69,17 @@ def order_tokens(records: DataFrame, freq: DataFrame, keep: Sequence[str] = ())
 
 
 def prefix_postings(
-    records: DataFrame,
-    freq: DataFrame,
-    tau: float,
-    keep: Sequence[str] = (),
-    unseen_first: bool = False,
+    records: DataFrame, freq: DataFrame, tau: float, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The prefix tokens of every record: ``rec, *keep, size, pos, token``.
+    """The prefix tokens of every record as text: ``rec, *keep, size, pos, token``.
 
     ``pos`` is the token's 1-based place in the record's rare-first order; only
     places up to the prefix length for ``tau`` are kept. Empty sets post nothing.
     The window is per record, so no group is larger than one record.
-
-    With ``unseen_first``, tokens missing from ``freq`` count as 0 and so come
-    first; this extends an order built on one collection to new records
-    without changing it for the old ones.
     """
     ex = records.select(
         "rec", *keep, F.size("tokens").alias("size"), F.explode("tokens").alias("token")
-    )
-    if unseen_first:
-        ex = ex.join(freq, "token", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    else:
-        ex = ex.join(freq, "token")
+    ).join(freq, "token")
     w = Window.partitionBy("rec").orderBy("n", "token")
     return (
         ex.withColumn("pos", F.row_number().over(w).cast("long"))
@@ -83,6 +88,33 @@ def prefix_postings(
     )
 
 
+def encode(records: DataFrame, order: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Records as ``rec, *keep, size, ids``: the sorted numbers of their known tokens.
+
+    ``size`` counts all tokens. Tokens missing from ``order`` get no number;
+    they can match nothing, and they count as the rarest of all (before every
+    numbered token), which extends the order without changing it. Records with
+    no numbered token are dropped, since they can match nothing.
+    """
+    ex = records.select(
+        "rec", *keep, F.size("tokens").alias("size"), F.explode("tokens").alias("token")
+    ).join(order.select("token", "tid"), "token")
+    return ex.groupBy("rec", *keep, "size").agg(F.array_sort(F.collect_list("tid")).alias("ids"))
+
+
+def encoded_postings(encoded: DataFrame, tau: float, keep: Sequence[str] = ()) -> DataFrame:
+    """Prefix postings ``rec, *keep, size, pos, tid`` of encoded records."""
+    unseen = F.col("size") - F.size("ids")
+    known_in_prefix = F.greatest(prefix_length(F.col("size"), tau) - unseen, F.lit(0))
+    return encoded.select(
+        "rec",
+        *keep,
+        "size",
+        unseen.alias("_unseen"),
+        F.posexplode(F.slice("ids", 1, known_in_prefix.cast("int"))).alias("_i", "tid"),
+    ).select("rec", *keep, "size", (F.col("_unseen") + F.col("_i") + 1).alias("pos"), "tid")
+
+
 def _suffixed(df: DataFrame, suffix: str, cols: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{c}{suffix}") for c in cols])
 
@@ -93,24 +125,26 @@ def candidate_pairs(
     tau: float | None,
     group_by: Sequence[str] = (),
     carry: Sequence[str] = (),
+    on: str = "tid",
 ) -> DataFrame:
     """Distinct ``rec_l, rec_r`` sharing a prefix token (and the group columns).
 
     With ``right_prefix`` None this is a self join and only ``rec_l < rec_r`` is
-    kept. With ``tau`` set, pairs whose sizes alone rule out the threshold are
-    dropped inside the join. ``carry`` names posting columns returned with
-    suffixes ``_l`` / ``_r``.
+    kept. With ``tau`` set, pairs whose sizes or token positions alone rule out
+    the threshold are dropped inside the join. ``carry`` names posting columns
+    returned with suffixes ``_l`` / ``_r``; ``on`` is the token column.
     """
-    cols = ["rec", "size", "token", *group_by, *[c for c in carry if c not in group_by]]
+    cols = ["rec", "size", "pos", on, *group_by, *[c for c in carry if c not in group_by]]
     l = _suffixed(left_prefix, "_l", cols)
     r = _suffixed(right_prefix if right_prefix is not None else left_prefix, "_r", cols)
-    cond = l["token_l"] == r["token_r"]
+    cond = l[f"{on}_l"] == r[f"{on}_r"]
     for g in group_by:
         cond = cond & (l[f"{g}_l"] == r[f"{g}_r"])
     if right_prefix is None:
         cond = cond & (l["rec_l"] < r["rec_r"])
     if tau is not None:
         cond = cond & length_compatible(l["size_l"], r["size_r"], tau)
+        cond = cond & position_compatible(l["size_l"], l["pos_l"], r["size_r"], r["pos_r"], tau)
     extra = [f"{c}{s}" for c in carry for s in ("_l", "_r")]
     return l.join(r, cond).select("rec_l", "rec_r", *extra).distinct()
 
@@ -118,21 +152,26 @@ def candidate_pairs(
 def verify_pairs(
     candidates: DataFrame, left: DataFrame, right: DataFrame, tau: float
 ) -> DataFrame:
-    """Exact check of candidate pairs.
+    """Exact check of candidate pairs over encoded records.
 
     Returns ``rec_l, rec_r, sim`` plus every other column of each record side
     with suffix ``_l`` / ``_r``; ``sim`` is rounded to 6 places and >= tau.
     """
-    lcols = [c for c in left.columns if c != "tokens"]
-    rcols = [c for c in right.columns if c != "tokens"]
-    l = left.select(*[F.col(c).alias(f"{c}_l") for c in lcols], F.col("tokens").alias("tokens_l"))
-    r = right.select(*[F.col(c).alias(f"{c}_r") for c in rcols], F.col("tokens").alias("tokens_r"))
+    lcols = [c for c in left.columns if c not in ("ids", "size")]
+    rcols = [c for c in right.columns if c not in ("ids", "size")]
+    l = left.select(
+        *[F.col(c).alias(f"{c}_l") for c in lcols], F.col("size").alias("_na"), F.col("ids").alias("_ids_l")
+    )
+    r = right.select(
+        *[F.col(c).alias(f"{c}_r") for c in rcols], F.col("size").alias("_nb"), F.col("ids").alias("_ids_r")
+    )
     v = candidates.join(l, "rec_l").join(r, "rec_r")
-    sim = round_score(jaccard("tokens_l", "tokens_r"))
+    v = v.withColumn("_shared", F.size(F.array_intersect("_ids_l", "_ids_r")))
+    sim = round_score(jaccard_from_overlap(F.col("_shared"), F.col("_na"), F.col("_nb")))
     return (
         v.withColumn("sim", sim)
         .where(F.col("sim") >= F.lit(tau))
-        .drop("tokens_l", "tokens_r")
+        .drop("_ids_l", "_ids_r", "_shared", "_na", "_nb")
     )
 
 
@@ -141,7 +180,6 @@ def similarity_join(
     right: DataFrame | None,
     tau: float,
     group_by: Sequence[str] = (),
-    freq: DataFrame | None = None,
 ) -> DataFrame:
     """All record pairs with rounded Jaccard >= ``tau``.
 
@@ -150,9 +188,25 @@ def similarity_join(
     join is a self join over ``left`` with ``rec_l < rec_r``. ``group_by``
     columns must be equal on both sides of a pair.
     """
-    if freq is None:
-        freq = token_frequency(left) if right is None else token_frequency(left, right)
-    lp = prefix_postings(left, freq, tau, group_by)
-    rp = None if right is None else prefix_postings(right, freq, tau, group_by)
-    cands = candidate_pairs(lp, rp, tau, group_by)
-    return verify_pairs(cands, left, left if right is None else right, tau)
+    # The input is read twice (token counts, then encoding): keep it cached for
+    # those two passes only. Encoded records feed both the postings and the
+    # verification, so they are written once instead of being recomputed.
+    inputs = [left] if right is None else [left, right]
+    for df in inputs:
+        df.persist()
+    try:
+        order = token_order(token_frequency(*inputs))
+        encoded = [
+            materialize(encode(df, order, [c for c in df.columns if c not in ("rec", "tokens")]))
+            for df in inputs
+        ]
+    finally:
+        for df in inputs:
+            df.unpersist()
+    le = encoded[0]
+    lp = encoded_postings(le, tau, group_by)
+    if right is None:
+        return verify_pairs(candidate_pairs(lp, None, tau, group_by), le, le, tau)
+    re_ = encoded[1]
+    rp = encoded_postings(re_, tau, group_by)
+    return verify_pairs(candidate_pairs(lp, rp, tau, group_by), le, re_, tau)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.sets import tfidf_weight
 from tessera.functions.text import plain_decimal_6, split_runs
 from tessera.operators.ranking import top_k_per_group
 from tessera.operators.setsim import similarity_join
@@ -79,7 +80,7 @@ def tfidf_from_counts(tf: DataFrame, years: DataFrame) -> DataFrame:
     """TF-IDF weights from ``year, term, tf`` counts and the ``year`` of every headline."""
     df = years_per_term(tf)
     n = F.broadcast(year_count(years))  # exactly one row
-    weight = F.round(F.col("tf") * F.log10(F.col("n_years") / F.col("df")), 6)
+    weight = tfidf_weight("tf", "n_years", "df")
     return (
         tf.join(df, "term")
         .crossJoin(n)
@@ -115,6 +116,16 @@ def top_terms_report(top: DataFrame) -> DataFrame:
     return arrays.select("year", F.concat("year", F.lit("\t"), F.array_join(items, ";")).alias("line"))
 
 
+def term_entries(terms: DataFrame) -> DataFrame:
+    """``line_no, year, term, value``: each headline's terms as (term, 1) map entries, one row each.
+
+    Terms must already be distinct per headline, since a map cannot repeat a key.
+    """
+    per_line = terms.groupBy("line_no", "year").agg(F.collect_list("term").alias("terms"))
+    entries = F.map_from_arrays("terms", F.transform("terms", lambda _: F.lit(1)))
+    return per_line.select("line_no", "year", F.explode(entries).alias("term", "value"))
+
+
 def term_count_maps(tf: DataFrame) -> DataFrame:
     """``year, term_counts``: one map term → tf per year, built from the aggregated tf rows."""
     return tf.groupBy("year").agg(

@@ -170,7 +170,7 @@ def prefix_candidates(r: DataFrame, s: DataFrame, tau: float = TAU) -> DataFrame
     freq = token_frequency(r, s)
     lp = prefix_postings(r, freq, tau, ["rid"])
     rp = prefix_postings(s, freq, tau, ["rid"])
-    cands = candidate_pairs(lp, rp, None, carry=["rid"])
+    cands = candidate_pairs(lp, rp, None, carry=["rid"], on="token")
     return cands.select(F.col("rid_l").alias("rid1"), F.col("rid_r").alias("rid2")).distinct()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
 
-    Used where later steps must see exactly the same rows and row order twice
-    (for example ids assigned per partition), and to keep iterative plans short.
-    A lost executor never forces a recomputation from the start.
+    Used where later steps must see exactly the same rows twice (for example
+    ids assigned per partition), where a result feeds several steps, and to
+    keep iterative plans short. Unlike an RDD checkpoint, which computes its
+    input once for the action and again for the file write, this computes it
+    once. A lost executor never forces a recomputation from the start.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

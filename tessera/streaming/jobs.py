@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import share_of_group_total
-from tessera.operators.setsim import candidate_pairs, prefix_postings, token_frequency, verify_pairs
+from tessera.operators.setsim import (
+    candidate_pairs,
+    encode,
+    encoded_postings,
+    token_frequency,
+    token_order,
+    verify_pairs,
+)
 from tessera.plans.headlines import headline_terms, term_frequency, tfidf_from_counts, top_terms
 from tessera.plans.similarity import TAU, rid_pairs
 from tessera.sources.checkins import parse_checkins
@@ -156,17 +163,16 @@ def top_terms_stream(
 
 
 def build_join_index(spark: SparkSession, r_lines: DataFrame, state: str, tau: float = TAU) -> None:
-    """Store the collection ``r`` once: its records, token counts and prefix postings."""
+    """Store the collection ``r`` once: its token order, encoded records and prefix postings."""
     folder = f"{state}/index"
     done = BatchStore(spark, folder)
     if done.is_merged(0):
         return
     r = distinct_records(parse_token_lines(r_lines)).select(F.col("line_no").alias("rec"), "rid", "tokens")
-    r.write.mode("overwrite").parquet(f"{folder}/records")
-    freq = token_frequency(spark.read.parquet(f"{folder}/records"))
-    freq.write.mode("overwrite").parquet(f"{folder}/freq")
-    recs = spark.read.parquet(f"{folder}/records")
-    prefix_postings(recs, spark.read.parquet(f"{folder}/freq"), tau).write.mode("overwrite").parquet(
+    token_order(token_frequency(r)).write.mode("overwrite").parquet(f"{folder}/order")
+    order = spark.read.parquet(f"{folder}/order")
+    encode(r, order, ["rid"]).write.mode("overwrite").parquet(f"{folder}/records")
+    encoded_postings(spark.read.parquet(f"{folder}/records"), tau).write.mode("overwrite").parquet(
         f"{folder}/postings"
     )
     done.merge(0, lambda _: spark.createDataFrame([(tau,)], "tau double"))
@@ -175,16 +181,17 @@ def build_join_index(spark: SparkSession, r_lines: DataFrame, state: str, tau: f
 def join_batch(spark: SparkSession, state: str, s_lines: DataFrame, tau: float = TAU) -> DataFrame:
     """Pairs of the stored ``r`` records with one batch of ``s`` lines.
 
-    Batch tokens unknown to ``r`` count as 0, which extends ``r``'s token order
-    to them; the r-side prefixes stay valid and are never recomputed.
+    Batch tokens unknown to ``r`` get no number and count as the rarest, which
+    extends ``r``'s token order to them; the stored r-side prefixes stay valid
+    and are never recomputed.
     """
     folder = f"{state}/index"
     r = spark.read.parquet(f"{folder}/records")
     r_post = spark.read.parquet(f"{folder}/postings")
-    freq = spark.read.parquet(f"{folder}/freq")
+    order = spark.read.parquet(f"{folder}/order")
     s = distinct_records(parse_token_lines(s_lines)).select(F.col("line_no").alias("rec"), "rid", "tokens")
-    s_post = prefix_postings(s, freq, tau, unseen_first=True)
-    pairs = verify_pairs(candidate_pairs(r_post, s_post, tau), r, s, tau)
+    s_enc = encode(s, order, ["rid"])
+    pairs = verify_pairs(candidate_pairs(r_post, encoded_postings(s_enc, tau), tau), r, s_enc, tau)
     return rid_pairs(pairs)
 
 

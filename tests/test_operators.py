@@ -190,3 +190,29 @@ def test_number_text(spark):
     six = [r.t for r in spark.createDataFrame([(0.0,), (1.5,), (2.557507,), (0.000001,), (12.0,)], "x double")
            .select(plain_decimal_6("x").alias("t")).collect()]
     assert six == ["0.0", "1.5", "2.557507", "0.000001", "12.0"]
+
+
+def test_small_helpers(spark):
+    from tessera.functions.sets import tfidf_weight, top_k_in_array
+    from tessera.operators.ranking import sort_within_key
+    from tessera.plans.headlines import term_entries
+
+    df = spark.createDataFrame([(3, 19, 1), (5, 19, 19), (2, 19, 3)], "tf long, n long, df long")
+    assert [r.w for r in df.select(tfidf_weight("tf", "n", "df").alias("w")).collect()] == [
+        round(3 * np.log10(19), 6), 0.0, round(2 * np.log10(19 / 3), 6)]
+    items = spark.createDataFrame(
+        [([("b", 1.0), ("a", 1.0), ("c", 2.0), ("d", 0.5)],)], "items array<struct<term:string,weight:double>>"
+    )
+    top = items.select(top_k_in_array("items", 3).alias("t")).first().t
+    assert [(x.term, x.weight) for x in top] == [("c", 2.0), ("a", 1.0), ("b", 1.0)]
+    rows = spark.createDataFrame([(i % 3, i) for i in range(30)], "k long, v long")
+    parts = sort_within_key(rows, ["k"], [F.col("v").desc()]).rdd.glom().collect()
+    for part in parts:
+        keys = [r.k for r in part]
+        assert keys == sorted(keys)
+        for k in set(keys):
+            vs = [r.v for r in part if r.k == k]
+            assert vs == sorted(vs, reverse=True) and len(vs) == 10
+    terms = spark.createDataFrame([(1, "2001", "a"), (1, "2001", "b"), (2, "2002", "a")], "line_no long, year string, term string")
+    assert sorted(tuple(r) for r in term_entries(terms).collect()) == [
+        (1, "2001", "a", 1), (1, "2001", "b", 1), (2, "2002", "a", 1)]
