@@ -13,7 +13,7 @@ is broadcast only after its row count is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.sets import tfidf_weight
@@ -77,15 +77,17 @@ def tfidf(headlines: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def tfidf_from_counts(tf: DataFrame, years: DataFrame) -> DataFrame:
-    """TF-IDF weights from ``year, term, tf`` counts and the ``year`` of every headline."""
-    df = years_per_term(tf)
-    n = F.broadcast(year_count(years))  # exactly one row
+    """TF-IDF weights from ``year, term, tf`` counts and the ``year`` of every headline.
+
+    ``df`` is counted with a window over each term's rows of the already
+    aggregated counts (at most one row per year, so every window is small),
+    which reuses one pass over the headlines instead of aggregating them twice
+    and joining. ``N`` is a single row, broadcast to every task.
+    """
+    with_df = tf.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("term")))
+    n = F.broadcast(year_count(years))
     weight = tfidf_weight("tf", "n_years", "df")
-    return (
-        tf.join(df, "term")
-        .crossJoin(n)
-        .select("year", "term", "tf", "df", weight.alias("weight"))
-    )
+    return with_df.crossJoin(n).select("year", "term", "tf", "df", weight.alias("weight"))
 
 
 def top_terms(weights: DataFrame, k: int = TOP_K) -> DataFrame:
