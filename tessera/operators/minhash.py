@@ -1,8 +1,8 @@
 """Approximate set-similarity join by MinHash locality-sensitive hashing.
 
 Each record gets ``bands × rows`` MinHash values, each the minimum over its
-tokens of a 64-bit hash seeded by the value's index (all JVM-side higher-order
-functions). Records sharing all ``rows`` values of some band become candidates;
+tokens of a 64-bit hash seeded by the value's index (generated code, with the
+minima taken as a partial aggregate). Records sharing all ``rows`` values of some band become candidates;
 every candidate is then verified exactly, so the result never holds a wrong
 pair, only possibly misses some.
 
@@ -16,33 +16,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.setsim import encode, token_frequency, token_order, verify_pairs
+from tessera.operators.setsim import verify_pairs
 
 DEFAULT_BANDS = 20
 DEFAULT_ROWS = 3
 
 
 def band_keys(records: DataFrame, bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS, seed: int = 0) -> DataFrame:
-    """``rec, band, bucket`` for every non-empty record and band."""
-    def min_hash(i: int):
-        salt = F.lit(seed * 1_000_003 + i)
-        return F.array_min(F.transform("tokens", lambda t: F.xxhash64(salt, t)))
+    """``rec, band, bucket`` for every non-empty record and band.
 
-    sig = [min_hash(i) for i in range(bands * rows)]
+    Tokens are exploded so the ``bands * rows`` seeded hashes are computed by
+    generated code, and the per-record minimum is a partial aggregate: a
+    record's tokens sit in one task, so only one row of minima per record is
+    shuffled.
+    """
+    n = bands * rows
+    exploded = records.select("rec", F.explode("tokens").alias("token"))
+    hashed = exploded.select(
+        "rec", *[F.xxhash64(F.lit(seed * 1_000_003 + i), F.col("token")).alias(f"h{i}") for i in range(n)]
+    )
+    minima = hashed.groupBy("rec").agg(*[F.min(f"h{i}").alias(f"m{i}") for i in range(n)])
     keyed = F.array(
         *[
             F.struct(
                 F.lit(j).alias("band"),
-                F.xxhash64(F.lit(j), *sig[j * rows : (j + 1) * rows]).alias("bucket"),
+                F.xxhash64(F.lit(j), *[F.col(f"m{i}") for i in range(j * rows, (j + 1) * rows)]).alias("bucket"),
             )
             for j in range(bands)
         ]
     )
-    return (
-        records.where(F.size("tokens") > 0)
-        .select("rec", F.explode(keyed).alias("b"))
-        .select("rec", "b.band", "b.bucket")
-    )
+    return minima.select("rec", F.explode(keyed).alias("b")).select("rec", "b.band", "b.bucket")
+
+
+def _as_sets(records: DataFrame) -> DataFrame:
+    """Records in the form the exact check takes, with the tokens themselves as ids."""
+    keep = [c for c in records.columns if c not in ("rec", "tokens")]
+    return records.select("rec", *keep, F.size("tokens").alias("size"), F.col("tokens").alias("ids"))
 
 
 def minhash_join(
@@ -57,7 +66,4 @@ def minhash_join(
     lk = band_keys(left, bands, rows, seed).select(F.col("rec").alias("rec_l"), "band", "bucket")
     rk = band_keys(right, bands, rows, seed).select(F.col("rec").alias("rec_r"), "band", "bucket")
     cands = lk.join(rk, ["band", "bucket"]).select("rec_l", "rec_r").distinct()
-    order = token_order(token_frequency(left, right))
-    lkeep = [c for c in left.columns if c not in ("rec", "tokens")]
-    rkeep = [c for c in right.columns if c not in ("rec", "tokens")]
-    return verify_pairs(cands, encode(left, order, lkeep), encode(right, order, rkeep), tau)
+    return verify_pairs(cands, _as_sets(left), _as_sets(right), tau)
