@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -83,6 +84,17 @@ def position_compatible(
     return room * (_SCALE + big_t) >= (size_a + size_b).cast("long") * big_t
 
 
+def length_band(size: Column, tau: float) -> Column:
+    """Geometric size band: floor(log(n) / w) with w a hair wider than log(1 / t).
+
+    Two sets whose sizes pass ``length_compatible`` differ by less than one
+    band width in log size, so their bands differ by at most one; the extra
+    width (one part in a billion) absorbs floating-point error.
+    """
+    width = math.log(1 / float(lowered_threshold(tau))) * (1 + 1e-9)
+    return F.floor(F.log(size.cast("double")) / F.lit(width)).cast("long")
+
+
 def tfidf_weight(tf: Column | str, n_groups: Column | str, df: Column | str) -> Column:
     """``round(tf * log10(N / df), 6)``: raw counts, base-10 log, no smoothing; 0 when df = N."""
     return round_score(col(tf) * F.log10(col(n_groups) / col(df)))

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.sets import (
     jaccard_from_overlap,
+    length_band,
     length_compatible,
     position_compatible,
     prefix_length,
@@ -138,6 +139,16 @@ def candidate_pairs(
     l = _suffixed(left_prefix, "_l", cols)
     r = _suffixed(right_prefix if right_prefix is not None else left_prefix, "_r", cols)
     cond = l[f"{on}_l"] == r[f"{on}_r"]
+    if tau is not None and tau < 1:
+        # Size bands as a second join key: each left posting sits in its own
+        # band and each right posting probes its band and both neighbours, so
+        # a token shared by many records only pairs records of similar size.
+        l = l.withColumn("band_l", length_band(F.col("size_l"), tau))
+        r = r.withColumn(
+            "band_r",
+            F.explode(F.sequence(length_band(F.col("size_r"), tau) - 1, length_band(F.col("size_r"), tau) + 1)),
+        )
+        cond = cond & (l["band_l"] == r["band_r"])
     for g in group_by:
         cond = cond & (l[f"{g}_l"] == r[f"{g}_r"])
     if right_prefix is None:
