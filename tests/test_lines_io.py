@@ -77,3 +77,22 @@ def test_scan_prunes_columns(spark, data_root):
     assert "ReadSchema: struct<snippet_id:bigint,body:string>" in plan
     heads = headlines.run_year_count(spark, f"{data_root}/sf0.001")
     assert heads.select(F.col("n_years")).first()[0] >= 1
+
+
+def test_line_numbers_hold_across_file_splits(spark):
+    # Made-up lines in files large enough to be cut into many splits.
+    folder = tempfile.mkdtemp(prefix="tessera-splits-")
+    expected = []
+    for f in range(3):
+        lines = [f"file{f} line {i} " + "x" * (i % 37) for i in range(400)]
+        expected.extend(lines)
+        with open(os.path.join(folder, f"part-{f}.txt"), "w", encoding="utf-8", newline="") as out:
+            out.write("\r\n".join(lines))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 3
+        rows = read_text_lines(spark, folder).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [(r.line_no, r.raw_line) for r in rows] == list(enumerate(expected))
