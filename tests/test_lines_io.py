@@ -96,3 +96,16 @@ def test_line_numbers_hold_across_file_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert [(r.line_no, r.raw_line) for r in rows] == list(enumerate(expected))
+
+
+def test_plans_keep_hot_groups_out_of_single_tasks(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    # Top k: the group limit runs before the shuffle as well as after it.
+    top = _plan_text(headlines.run_top_terms_per_year(spark, tables))
+    assert "WindowGroupLimit" in top and "Partial" in top
+    # Shares of a user's total: totals are joined back, no window per user.
+    probs = _plan_text(checkins.run_checkin_probability(spark, tables))
+    assert "Window " not in probs and "partial_count" in probs
+    # Full rankings within a course: range-partitioned sort, no window per course.
+    ranks = marks.run_course_rank(spark, tables)
+    assert "windowspecdefinition(course" not in _plan_text(ranks)
