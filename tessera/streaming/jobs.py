@@ -96,21 +96,28 @@ def checkin_counts_stream(spark: SparkSession, landing: str, state: str, checkpo
 def checkin_probability_stream(
     spark: SparkSession, landing: str, state: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep pair counts as state and publish all probabilities after every batch.
+    """Keep pair counts as state and publish updated probabilities after every batch.
 
-    Returns the last published ``loc_id, user_id, prob`` table.
+    Only users with lines in the batch have new probabilities; they are
+    recomputed from their stored counts and replace their earlier rows, while
+    every other user's rows carry over. Returns the last published
+    ``loc_id, user_id, prob`` table.
     """
     counts = BatchStore(spark, f"{state}/pair_counts")
     published = BatchStore(spark, f"{state}/probabilities")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         merge_checkin_counts(counts, df, batch_id)
-        published.merge(
-            batch_id,
-            lambda _: share_of_group_total(counts.current(), ["user_id"], "n", "prob").select(
-                "loc_id", "user_id", "prob"
-            ),
-        )
+        touched = parse_checkins(df).select("user_id").distinct()
+
+        def publish(previous: DataFrame | None) -> DataFrame:
+            mine = counts.current().join(touched, "user_id", "left_semi")
+            fresh = share_of_group_total(mine, ["user_id"], "n", "prob").select("loc_id", "user_id", "prob")
+            if previous is None:
+                return fresh
+            return previous.join(touched, "user_id", "left_anti").unionByName(fresh)
+
+        published.merge(batch_id, publish)
 
     run_stream(line_stream(spark, landing, files_per_batch), on_batch, checkpoint)
     return published.current()
