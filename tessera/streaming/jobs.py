@@ -115,7 +115,8 @@ def checkin_probability_stream(
             fresh = share_of_group_total(mine, ["user_id"], "n", "prob").select("loc_id", "user_id", "prob")
             if previous is None:
                 return fresh
-            return previous.join(touched, "user_id", "left_anti").unionByName(fresh)
+            kept = previous.join(touched, "user_id", "left_anti").select("loc_id", "user_id", "prob")
+            return kept.unionByName(fresh)
 
         published.merge(batch_id, publish)
 

@@ -53,6 +53,7 @@ def test_probability_stream_survives_restart(spark):
     # More lines arrive; the job restarts from its checkpoint and state.
     land(spark, landing, CHECKINS[9:], 9, "f2")
     final = checkin_probability_stream(spark, landing, f"{root}/state", f"{root}/ck", files_per_batch=1)
+    assert final.columns == ["loc_id", "user_id", "prob"]
     got = {(r.loc_id, r.user_id): r.prob for r in final.collect()}
     want = batch_probabilities(spark)
     assert got.keys() == want.keys()
