@@ -84,14 +84,13 @@ def _small_nodes(sets: DataFrame) -> DataFrame:
     deeper = materialize(
         crowded.join(sets, "doc_id").select("doc_id", "tree", F.posexplode(paths[F.col("tree")]).alias("depth", "node"))
     )
-    sizes = deeper.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader"))
+    sizes = deeper.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader")).where("n > 1")
     ends = (F.col("n") <= NODE_LIMIT) | (F.col("depth") == DEPTH - 2)
     chosen = (
         deeper.join(sizes, "node")
         .where(ends)
         .groupBy("doc_id", "tree")
         .agg(F.min(F.struct("depth", "node", "n", "leader")).alias("end"))
-        .where("end.n > 1")
         .withColumn("blocks", F.ceil(F.col("end.n") / NODE_LIMIT))
         .withColumn("block", F.pmod(F.xxhash64("doc_id", "tree"), F.col("blocks")))
         .select(F.xxhash64("end.node", "block").alias("node"), "doc_id", "end.leader", "blocks")
@@ -113,19 +112,31 @@ class _Groups:
         return i
 
 
-def _likely_groups(node: pd.DataFrame) -> pd.DataFrame:
-    """Split a node into groups chained by similar minwise tokens; a group is named for its members."""
-    node = node.sort_values("doc_id")
-    ids = node["doc_id"].to_numpy()
-    tokens = np.stack(node["minwise"].to_numpy())
-    groups = _Groups(len(ids))
-    for i in range(len(ids) - 1):
-        for j in np.flatnonzero((tokens[i + 1 :] == tokens[i]).mean(axis=1) >= SCREEN) + i + 1:
-            groups.parent[groups.find(int(j))] = groups.find(i)
-    found = pd.DataFrame({"root": [groups.find(i) for i in range(len(ids))], "doc_id": ids})
-    found = found[found.duplicated("root", keep=False)]
-    names = found.groupby("root")["doc_id"].transform(lambda x: hash(tuple(x.tolist())))
-    return pd.DataFrame({"members": names.astype("int64"), "doc_id": found["doc_id"]})
+def _likely_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split each node into groups chained by similar minwise tokens; a group is named for its members."""
+    for batch in batches:
+        nodes = batch.column("documents")
+        bounds = nodes.offsets.to_numpy() - nodes.offsets[0].as_py()
+        rows = nodes.flatten()
+        all_ids = rows.field("doc_id").to_numpy()
+        all_tokens = rows.field("minwise").flatten().to_numpy().reshape(-1, len(_FACTORS))
+        names, members = [], []
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            order = a + np.argsort(all_ids[a:b])
+            tokens, groups = all_tokens[order], _Groups(b - a)
+            for i in range(b - a - 1):
+                for j in np.flatnonzero((tokens[i + 1 :] == tokens[i]).sum(axis=1) >= SCREEN * len(_FACTORS)) + i + 1:
+                    groups.parent[groups.find(int(j))] = groups.find(i)
+            found: dict[int, list[int]] = {}
+            for i, doc_id in enumerate(all_ids[order].tolist()):
+                found.setdefault(groups.find(i), []).append(doc_id)
+            for ids in found.values():
+                if len(ids) > 1:
+                    names += [hash(tuple(ids))] * len(ids)
+                    members += ids
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names, pa.int64()), pa.array(members, pa.int64())], names=["members", "doc_id"]
+        )
 
 
 def _links(group: pd.DataFrame) -> pd.DataFrame:
@@ -174,14 +185,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         _small_nodes(sets)
         .join(sets, "doc_id")
         .groupBy("node")
-        .applyInPandas(_likely_groups, "members long, doc_id long")
+        .agg(F.collect_list(F.struct("doc_id", "minwise")).alias("documents"))
+        .select("documents")
+        .mapInArrow(_likely_groups, "members long, doc_id long")
         .distinct()
     )
-    links = (
-        grouped.join(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), "doc_id")
-        .groupBy("members")
-        .applyInPandas(_links, "u long, v long")
-    )
+    # First the few texts that are in a group at all, then each to its groups.
+    wanted = materialize(grouped.select("doc_id").distinct().sortWithinPartitions("doc_id"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
+    links = texts.join(grouped, "doc_id").groupBy("members").applyInPandas(_links, "u long, v long")
     joined = connected_components(links).withColumnRenamed("node", "doc_id")
     components = classes.join(joined, "doc_id", "left").select(
         "key_a", "key_b", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
