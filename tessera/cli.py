@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import plain_decimal_6, shortest_double_text
 from tessera.plans import checkins, headlines, marks, similarity
-from tessera.sinks.text import write_csv, write_lines, write_table
+from tessera.sinks.text import write_lines, write_table
 from tessera.sources.checkins import malformed_checkins, parse_checkins
 from tessera.sources.headlines import malformed_headlines, parse_headlines, parse_stopwords
 from tessera.sources.lines import read_line_table, read_text_lines
@@ -123,7 +123,7 @@ def course_average_job(spark: SparkSession, args: list[str], quarantine: str | N
     lines = lines_of(spark, src)
     _report_malformed(malformed_nested_marks(lines), quarantine, "nested marks")
     averages = marks.nested_course_average(flatten_nested_marks(parse_nested_marks(lines)))
-    write_csv(averages.select("course", shortest_double_text("avg").alias("avg")), out, ["course"])
+    write_lines(marks.course_average_csv(averages), out, ["seq"])
 
 
 JOBS = {

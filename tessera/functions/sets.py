@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from decimal import Decimal
+from decimal import ROUND_FLOOR, Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,11 +33,12 @@ def lowered_threshold(tau: float) -> Decimal:
     """The threshold used for filtering when scores are rounded before the test.
 
     A pair passes when round(sim, 6) >= tau, i.e. for sims a little below tau.
-    Filters therefore use tau - 1e-6, which is below every passing sim.
+    Filters therefore use tau - 1e-6, cut to 6 places, which is below every passing sim.
     """
     if not (Decimal(0) < Decimal(str(tau)) <= Decimal(1)):
         raise ValueError(f"threshold must lie in (0, 1], got {tau}")
-    return Decimal(str(tau)) - Decimal("0.000001")
+    lowered = (Decimal(str(tau)) - Decimal("0.000001")).quantize(Decimal("0.000001"), ROUND_FLOOR)
+    return max(lowered, Decimal(0))
 
 
 _SCALE = 10**SCORE_SCALE
@@ -45,10 +46,7 @@ _SCALE = 10**SCORE_SCALE
 
 def _scaled_threshold(tau: float) -> int:
     """t = tau - 1e-6 as an integer count of millionths (t = T / 10^6 exactly)."""
-    t = lowered_threshold(tau) * _SCALE
-    if t != t.to_integral_value():
-        raise ValueError(f"threshold must have at most {SCORE_SCALE} decimals, got {tau}")
-    return int(t)
+    return int(lowered_threshold(tau) * _SCALE)
 
 
 def prefix_length(size: Column, tau: float) -> Column:
@@ -91,6 +89,8 @@ def length_band(size: Column, tau: float) -> Column:
     band width in log size, so their bands differ by at most one; the extra
     width (one part in a billion) absorbs floating-point error.
     """
+    if not lowered_threshold(tau):
+        return F.lit(0).cast("long")
     width = math.log(1 / float(lowered_threshold(tau))) * (1 + 1e-9)
     return F.floor(F.log(size.cast("double")) / F.lit(width)).cast("long")
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # A decimal number as mark fields are written: optional minus sign, digits,
 # optional fraction ("72", "72.5", "-3").
-DECIMAL_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # A decimal integer as record ids are written: optional sign, then digits.
-DECIMAL_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Java's scientific notation for doubles: sign, one digit, fraction, exponent.
 _SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
@@ -61,11 +61,9 @@ def char_shingles(c: Column | str, k: int = 2) -> Column:
     Characters are Unicode code points; repeats and spaces are kept. A text
     shorter than k, or null, gives an empty array.
     """
-    c = col(c)
-    n = F.coalesce(F.length(c), F.lit(0)) - (k - 1)
-    return F.when(
-        n >= 1, F.transform(F.sequence(F.lit(1), n), lambda i: c.substr(i, F.lit(k)))
-    ).otherwise(F.array().cast("array<string>"))
+    # Each match takes one character and captures k from there on, in one pass over the text.
+    found = F.regexp_extract_all(col(c), F.lit(f"(?s)(?=(.{{{k}}}))."), F.lit(1))
+    return F.coalesce(found, F.array().cast("array<string>"))
 
 
 def plain_decimal_6(c: Column | str) -> Column:

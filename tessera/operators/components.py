@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from tessera.runtime import materialize
 
-MAX_ROUNDS = 200
-
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(
@@ -55,15 +53,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     size = current.count()
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = materialize(_small_star(_large_star(current)))
         nxt_size = nxt.count()
         if nxt_size == size and nxt.exceptAll(current).limit(1).count() == 0:
             current = nxt
             break
         current, size = nxt, nxt_size
-    else:
-        raise RuntimeError("connected components did not converge")
     # Now every edge joins a node to its component's smallest node.
     stars = current.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("component"))
     centers = stars.select(F.col("component").alias("node"), "component").distinct()

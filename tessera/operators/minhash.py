@@ -67,3 +67,17 @@ def minhash_join(
     rk = band_keys(right, bands, rows, seed).select(F.col("rec").alias("rec_r"), "band", "bucket")
     cands = lk.join(rk, ["band", "bucket"]).select("rec_l", "rec_r").distinct()
     return verify_pairs(cands, _as_sets(left), _as_sets(right), tau)
+
+
+def all_sets_of_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame, tau: float) -> DataFrame:
+    """Verified pairs of every set of ``rid_l`` with every set of ``rid_r``, for the ids in ``pairs``.
+
+    A record id may have several sets of which the bands found only some.
+    """
+    cands = (
+        pairs.select("rid_l", "rid_r").distinct()
+        .join(left.select(F.col("rid").alias("rid_l"), F.col("rec").alias("rec_l")), "rid_l")
+        .join(right.select(F.col("rid").alias("rid_r"), F.col("rec").alias("rec_r")), "rid_r")
+        .select("rec_l", "rec_r").distinct()
+    )
+    return verify_pairs(cands, _as_sets(left), _as_sets(right), tau)

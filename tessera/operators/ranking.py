@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.runtime import bounded_broadcast, materialize
+from tessera.runtime import materialize
 
 
 def number_rows(
@@ -46,8 +46,8 @@ def number_rows(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
     # Without groups there is one row per partition, a bound known in advance;
-    # with groups the row count is checked before broadcasting.
-    stats = F.broadcast(stats) if not partition_by else bounded_broadcast(stats)
+    # with groups the size of the written table decides how it is joined.
+    stats = F.broadcast(stats) if not partition_by else materialize(stats)
     cond = F.shiftright(sorted_rows["_row"], 33) == stats["_part"]
     for c, g in zip(partition_by, group_names):
         cond = cond & sorted_rows[c].eqNullSafe(stats[g])

@@ -38,6 +38,8 @@ def shingle_overlap(pairs: DataFrame, texts: DataFrame, k: int = 2) -> DataFrame
     so the work grows with the distinct shingles of the listed pairs only.
     Pairs with nothing in common, or naming a missing text, get ``same = 0``.
     """
+    listed = pairs.select(F.col("id1").alias("id")).unionByName(pairs.select(F.col("id2").alias("id")))
+    texts = texts.join(listed.distinct(), "id", "left_semi")
     counts = shingle_counts(texts, k)
     a = pairs.select("pair_id", "id1", "id2").join(
         counts.select(F.col("id").alias("id1"), "shingle", F.col("c").alias("ca")), "id1"

@@ -20,7 +20,6 @@ from tessera.functions.sets import tfidf_weight
 from tessera.functions.text import plain_decimal_6, split_runs
 from tessera.operators.ranking import top_k_per_group
 from tessera.operators.setsim import similarity_join
-from tessera.runtime import bounded_broadcast
 from tessera.sources.headlines import parse_headlines, parse_stopwords
 from tessera.sources.lines import read_table
 
@@ -43,7 +42,7 @@ def headline_terms(headlines: DataFrame, stopwords: DataFrame) -> DataFrame:
     terms = headlines.select(
         "line_no", "year", F.explode(F.array_distinct(split_runs("text", " \t"))).alias("term")
     )
-    stop = bounded_broadcast(stopwords.select(F.col("word").alias("term")))
+    stop = stopwords.select(F.col("word").alias("term"))
     return terms.join(stop, "term", "left_anti").select("line_no", "year", "term")
 
 

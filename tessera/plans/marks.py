@@ -1,14 +1,13 @@
 """Mark jobs: positions within courses and averages, from flat and nested mark lines.
 
-Averages sum the marks as exact decimals and divide once, so the result does
-not depend on how rows are split over tasks. Full rankings use the skew-safe
+Full rankings use the skew-safe
 ``number_rows`` (a course holding a large share of marks is spread over many
 tasks); top-k rankings use a group limit that runs before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import shortest_double_text
@@ -30,12 +29,6 @@ def nested_mark_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- operators
 
 
-def exact_mean(c: str) -> Column:
-    """Mean of a double column, summed as an exact decimal; null when there is no value."""
-    total = F.sum(F.col(c).cast("decimal(38,10)")).cast("double")
-    return F.try_divide(total, F.count(c).cast("double"))
-
-
 def course_ranks(marks: DataFrame) -> DataFrame:
     """``line_no, student, course, mark, rank``: position within the course.
 
@@ -54,7 +47,7 @@ def rank_report(ranks: DataFrame) -> DataFrame:
 
 def course_average(marks: DataFrame) -> DataFrame:
     """``course, n, avg`` over flat marks."""
-    return marks.groupBy("course").agg(F.count(F.lit(1)).alias("n"), exact_mean("mark").alias("avg"))
+    return marks.groupBy("course").agg(F.count(F.lit(1)).alias("n"), F.avg("mark").alias("avg"))
 
 
 def top_students(marks: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -68,7 +61,7 @@ def nested_course_average(items: DataFrame) -> DataFrame:
     return (
         items.where(F.col("mark").isNotNull())
         .groupBy("course")
-        .agg(exact_mean("mark").alias("avg"))
+        .agg(F.avg("mark").alias("avg"))
     )
 
 
@@ -94,7 +87,7 @@ def student_average(nested: DataFrame) -> DataFrame:
     marks = nested.select("student", F.explode_outer("marks").alias("m")).select(
         "student", F.col("m.mark").alias("mark")
     )
-    return marks.groupBy("student").agg(F.count("mark").alias("n_marks"), exact_mean("mark").alias("avg"))
+    return marks.groupBy("student").agg(F.count("mark").alias("n_marks"), F.avg("mark").alias("avg"))
 
 
 # ---------------------------------------------------------------- jobs over tables

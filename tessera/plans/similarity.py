@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import plain_decimal_6
 from tessera.operators.components import connected_components
-from tessera.operators.minhash import minhash_join
+from tessera.operators.minhash import all_sets_of_pairs, minhash_join
 from tessera.operators.ranking import number_rows, top_k_per_group
 from tessera.operators.setsim import (
     candidate_pairs,
@@ -241,7 +241,7 @@ def run_near_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_minhash_similarity_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     r, s = _r_and_s(spark, tables_dir)
-    return rid_pairs(minhash_join(r, s, TAU))
+    return rid_pairs(all_sets_of_pairs(minhash_join(r, s, TAU), r, s, TAU))
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results

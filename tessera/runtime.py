@@ -1,4 +1,4 @@
-"""Session-level helpers: the checkpoint folder and size-checked broadcasts."""
+"""Session-level helpers: the checkpoint folder and intermediate tables."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Sides with at most this many rows may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -42,19 +38,10 @@ def materialize(df: DataFrame) -> DataFrame:
     ids assigned per partition), where a result feeds several steps, and to
     keep iterative plans short. Unlike an RDD checkpoint, which computes its
     input once for the action and again for the file write, this computes it
-    once. A lost executor never forces a recomputation from the start.
+    once. A lost executor never forces a recomputation from the start. Its size is
+    known to the planner, which broadcasts it in a join if it is small enough.
     """
     spark = df.sparkSession
     folder = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(folder)
     return spark.read.parquet(folder)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Larger sides are returned unchanged and joined by shuffle; adaptive query
-    execution may still broadcast them if their measured size turns out small.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

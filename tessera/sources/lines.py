@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import strip_cr
-from tessera.runtime import bounded_broadcast
+from tessera.runtime import materialize
 
 LINE_TABLE_COLUMNS = ("line_no", "raw_line")
 
@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """A folder (or file) of text files as a line table with exact line numbers.
 
-    Lines end in LF, CRLF or CR; a missing final newline is fine. ``line_no``
+    Lines end in LF or CRLF, which are cut off; a missing final newline is fine. ``line_no``
     counts from 0 over all files in path order, then line order within a file.
 
     Numbering is distributed: each file split numbers its own lines (a window
@@ -37,8 +37,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     is the running total of line counts of the splits before it, computed over
     a table with one row per split.
     """
-    scan = spark.read.text(path).select(
-        F.col("value").alias("raw_line"),
+    scan = spark.read.option("lineSep", "\n").text(path).select(
+        strip_cr("value").alias("raw_line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_row"),
@@ -50,7 +50,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     within = Window.partitionBy("_file", "_start").orderBy("_row")
     numbered = scan.withColumn("_idx", F.row_number().over(within) - 1)
-    return numbered.join(bounded_broadcast(offsets), ["_file", "_start"]).select(
+    return numbered.join(materialize(offsets), ["_file", "_start"]).select(
         (F.col("_offset") + F.col("_idx")).alias("line_no"), "raw_line"
     )
 

@@ -10,18 +10,20 @@ from tessera.plans import checkins as C
 from tessera.plans.quality import quarantine
 from tessera.sources.checkins import parse_checkins
 
-# Made-up check-in lines: three users and three locations in the plain
-# format, then odd lines (blank, CR only, too few commas, empty fields, a
-# comma inside the time, '*' and spaced or upper-case locations, repeats).
+# Made-up check-in lines: visits to four places in a port town, then odd lines
+# (blank, CR only, too few commas, empty fields, a comma inside the time, '*' and
+# spaced or upper-case locations, repeats).
 LINES = [
-    "u1,l1,t1",
-    "u1,l1,t2\r",
-    "u1,l2,t3",
-    "u2,l1,t4",
-    "u2,l3,t5",
-    "u3,l2,t6",
-    "u3,l2,t7",
-    "u3,l3,t8",
+    "7001,pier,08:10",
+    "7001,museum,09:00\r",
+    "7001,pier,10:30",
+    "7001,pier,11:15",
+    "7002,market,08:40",
+    "7002,museum,09:20",
+    "7002,market,09:50",
+    "7002,harbour,12:00",
+    "7002,market,13:00",
+    "7003,harbour,10:05",
     "",
     "\r",
     "no commas here",
@@ -63,7 +65,7 @@ def expected_probabilities():
 def test_scan_keeps_exact_fields(lines):
     got = sorted(tuple(r) for r in parse_checkins(lines).collect())
     assert got == valid_rows()
-    assert (14, "853", "*", "Mon, 04 Mar 2019 12:00:09") in got
+    assert (16, "853", "*", "Mon, 04 Mar 2019 12:00:09") in got
 
 
 def test_probability_matches_counting(lines):
@@ -72,8 +74,8 @@ def test_probability_matches_counting(lines):
     assert got.keys() == want.keys()
     for key, p in want.items():
         assert got[key] == pytest.approx(p, rel=1e-15)
-    assert got[("l1", "u1")] == pytest.approx(2 / 3)
-    assert got[("l3", "u3")] == pytest.approx(1 / 3)
+    assert got[("pier", "7001")] == 0.75
+    assert got[("market", "7002")] == 0.6
     per_user = Counter()
     for (_, u), p in got.items():
         per_user[u] += p

@@ -32,22 +32,23 @@ def test_wrong_argument_count_is_refused():
 
 def test_checkin_report(spark):
     tmp = tempfile.mkdtemp(prefix="tessera-cli-")
-    # Made-up check-ins with CRLF endings and no final newline.
-    src = write(tmp, "checkins.txt", b"u1,l1,t1\r\nu1,l1,t2\r\nu1,l2,t3\r\nu2,l1,t4\r\nu2,l3,t5\r\n"
-                                     b"u3,l2,t6\r\nu3,l2,t7\r\nu3,l3,t8\r\nbad line")
+    # Made-up visits with CRLF endings and no final newline.
+    src = write(
+        tmp, "checkins.txt",
+        b"31,library,mon\r\n31,library,tue\r\n31,pool,wed\r\n31,library,thu\r\n"
+        b"8,pool,mon\r\n8,cinema,tue\r\nbad line",
+    )
     out = os.path.join(tmp, "out")
     quarantine = os.path.join(tmp, "bad")
     assert cli.main(["checkin-probability", src, out, "--quarantine", quarantine]) == 0
     assert read_report(out) == [
-        '"l1"\t"u1,0.6666666666666666"',
-        '"l1"\t"u2,0.5"',
-        '"l2"\t"u3,0.6666666666666666"',
-        '"l2"\t"u1,0.3333333333333333"',
-        '"l3"\t"u2,0.5"',
-        '"l3"\t"u3,0.3333333333333333"',
+        '"cinema"\t"8,0.5"',
+        '"library"\t"31,0.75"',
+        '"pool"\t"8,0.5"',
+        '"pool"\t"31,0.25"',
     ]
     bad = spark.read.parquet(quarantine).collect()
-    assert [(r.line_no, r.raw_line) for r in bad] == [(8, "bad line")]
+    assert [(r.line_no, r.raw_line) for r in bad] == [(6, "bad line")]
 
 
 def test_similarity_and_rank_reports(spark):
@@ -62,10 +63,10 @@ def test_similarity_and_rank_reports(spark):
     out = os.path.join(tmp, "rank")
     assert cli.main(["course-rank", marks, out]) == 0
     assert read_report(out) == ["s1: C1,2", "s2: C1,1", "s3: C1,3", "s4: C2,1"]
-    nested = write(tmp, "nested.txt", b"t1:C1,80;C2,90\nt2:C1,70;C1,100\n")
+    nested = write(tmp, "nested.txt", b't1: C1,80;C"2,90\nt2: C1,70; C1,100\n')
     out = os.path.join(tmp, "avg")
     assert cli.main(["course-average", nested, out]) == 0
-    assert read_report(out) == ["C1,83.33333333333333", "C2,90.0"]
+    assert read_report(out) == [" C1,83.33333333333333", 'C"2,90.0']
 
 
 def test_top_terms_report(spark):

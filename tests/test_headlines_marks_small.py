@@ -12,23 +12,23 @@ from tessera.plans import marks as M
 from tessera.sources.headlines import parse_headlines, parse_stopwords
 from tessera.sources.marks import flatten_nested_marks, parse_marks, parse_nested_marks
 
-# Made-up headlines over three years, with odd lines: blank, a space instead of
+# Made-up headlines over four years, with odd lines: blank, a space instead of
 # the comma, a dashed date, an empty headline, double spaces, punctuation, a
 # repeated line, a year with only stop words, and commas inside the text.
 HEADLINES = [
-    "20030101,council welcomes insurance plan",
-    "20030102,council backs council plan",
-    "20030103,the council, open: the vote",
-    "20040101,cowboys eels survive",
-    "20040102,Cowboys  eels   win\r",
-    "20040102,Cowboys  eels   win\r",
+    "20110310,comet passes near full moon",
+    "20110311,telescope finds second comet",
+    "20110312,the observatory, open: late tonight",
+    "20140501,seedlings need warm soil",
+    "20140502,Tomatoes  love   compost\r",
+    "20140502,Tomatoes  love   compost\r",
     "",
-    "20040103 missing comma",
-    "2004-01-04,dashed date",
-    "20050101,",
-    "20050102,the a an",
-    "20200101,coronavirus china economy plan",
-    "20200102,coronavirus spreads, plan",
+    "20140503 missing comma",
+    "2014-05-04,dashed date",
+    "20160101,",
+    "20160102,the a an",
+    "20180701,bakers name sourdough after comet",
+    "20180702,sourdough rises slowly, warm",
 ]
 STOPWORDS = ["the a\tan", "open", "", "the\r", "plan's"]
 
@@ -78,8 +78,8 @@ def test_tfidf_matches_counting(tables):
     for key, (tf, df, w) in want.items():
         assert got[key][:2] == (tf, df)
         assert got[key][2] == pytest.approx(w, abs=1e-9)
-    assert ("2003", "open:") in got and ("2003", "open") not in got
-    assert ("2004", "Cowboys") in got and got[("2004", "Cowboys")][0] == 2
+    assert ("2011", "open:") in got and ("2011", "open") not in got
+    assert ("2014", "Tomatoes") in got and got[("2014", "Tomatoes")][0] == 2
 
 
 def test_top_terms_and_report(tables):
@@ -109,7 +109,7 @@ def test_top_terms_and_report(tables):
 def test_year_totals_keep_stopword_only_years(tables):
     heads, stop = tables
     totals = {r.year: r.total for r in H.term_total_by_year(heads, H.headline_terms(heads, stop)).collect()}
-    assert totals["2005"] == 0
+    assert totals["2016"] == 0
     counts = Counter()
     for (y, _), (tf, _, _) in tfidf_ref()[0].items():
         counts[y] += tf
@@ -120,7 +120,7 @@ def test_year_totals_keep_stopword_only_years(tables):
 def test_near_duplicates_pair_repeated_lines(tables):
     heads, _ = tables
     rows = H.near_duplicate_headlines(heads).collect()
-    assert [(r.line_no1, r.line_no2, r.year, r.sim) for r in rows] == [(4, 5, "2004", 1.0)]
+    assert [(r.line_no1, r.line_no2, r.year, r.sim) for r in rows] == [(4, 5, "2014", 1.0)]
 
 
 # Made-up mark lines: ties, 9 against 100, half marks, non-numeric marks,
@@ -184,3 +184,17 @@ def test_nested_flatten_and_averages(spark):
     students = {r.student: (r.n_marks, r.avg) for r in M.student_average(nested).collect()}
     assert students["t3"] == (0, None)
     assert students["t1"] == (3, pytest.approx(190 / 3))
+
+
+def test_averages_keep_every_digit(spark):
+    marks = spark.createDataFrame(
+        [("A", 4e-11), ("A", 4e-11), ("B", 0.123456789012), ("C", 1e30)], "course string, mark double"
+    )
+    avg = {r.course: r.avg for r in M.course_average(marks).collect()}
+    assert avg == {"A": 4e-11, "B": 0.123456789012, "C": 1e30}
+
+
+def test_marks_end_with_the_field(spark):
+    # Made-up marks with a second CR and with a line separator character behind the number.
+    lines = spark.createDataFrame([(0, "s1 C1 90\r\r"), (1, "s2 C1 90\u2028"), (2, "s3 C1 90\r")], "line_no long, raw_line string")
+    assert [r.line_no for r in parse_marks(lines).collect()] == [2]

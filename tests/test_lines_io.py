@@ -24,13 +24,13 @@ def test_read_text_lines_numbers_over_files(spark):
             f.write(data)
     rows = read_text_lines(spark, folder).orderBy("line_no").collect()
     assert [(r.line_no, r.raw_line) for r in rows] == list(
-        enumerate(["one", "two", "", "four", "five", "six", "seven", "nine", "", "last"])
+        enumerate(["one", "two", "", "four", "five", "six", "seven\rnine", "", "last"])
     )
 
 
 def test_roundtrip_keeps_every_line(spark):
     # Made-up raw lines with CR endings, blank lines in the middle and at the end.
-    raw = ["a,b", "c\r", "", "d", "\r", "e e", "", "f\r", "g", "", "h", ""]
+    raw = ["a,b", "c\r", "", "d\r\r", "\r", "e e", "", "f\r", "g", "", "h", ""]
     lines = spark.createDataFrame(list(enumerate(raw)), "line_no long, raw_line string")
     folder = os.path.join(tempfile.mkdtemp(prefix="tessera-roundtrip-"), "out")
     got = roundtrip(lines, folder, files=3).orderBy("seq").collect()
