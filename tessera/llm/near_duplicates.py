@@ -57,7 +57,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(shingles):
                 sizes[row] = len(shingles)
                 keys[0, row] = shingles.sum()
-                keys[1, row] = (shingles ^ (shingles >> np.uint64(29))).__mul__(_FACTORS[0]).sum()
+                keys[1, row] = ((shingles ^ (shingles >> np.uint64(29))) * _FACTORS[0]).sum()
                 for k, factor in enumerate(_FACTORS):
                     tokens[row, k] = (shingles * factor).min() >> np.uint64(32)
         minwise = pa.ListArray.from_arrays(

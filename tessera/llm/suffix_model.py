@@ -198,7 +198,7 @@ def learn(docs: DataFrame) -> tuple[DataFrame, Tree]:
     tree = _grow(
         root, after["pair"].to_numpy(np.int64), after["n"].to_numpy(np.int64),
         contexts["context"].to_numpy(np.int64), contexts["n"].to_numpy(np.int64),
-    )
+    )
     return counts.where(F.col("n") < at_least(WORD_SHARE)), tree
 
 
@@ -234,7 +234,7 @@ def _score_texts(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                     column(np.add.reduceat(base, begins), 0.0), column(np.add.reduceat(score, begins), 0.0),
                 ],
                 names=["part", "row", "doc_id", "held_out", "word", "n_tokens", "n_known", "base", "score"],
-            )
+            )
             row += n
 
 

@@ -51,7 +51,7 @@ def made_up_rows():
         (5, " ".join(numbered(900, 30) + long[20:75])), (6, None), (7, ""), (8, "one"), (9, "One"),
         (10, "two words"), (11, "\t a\x0bb\r\n c "), (12, "ça été — 漢字 😀 " * 3), (13, " ".join(long)),
         (13, " ".join(long)), (None, " ".join(long)), (14, " ".join(["again"] * 200)), (15, "x" * 70_000),
-    ]
+    ]
     return [(i, t, "en" if i != 4 else None, "a" if i else None, None, "k", "c") for i, t in texts]
 
 
