@@ -17,11 +17,11 @@ def test_clusters_follow_chains_of_links(spark):
     rows = [
         ("r", 0, 1, a[:10]), ("s", 0, 2, a[1:11]), ("r", 1, 3, a[2:12]),
         ("s", 1, 4, ["x", "y"]), ("s", 2, 5, ["x", "y"]), ("r", 2, 6, ["x", "z"]),
-    ]
+    ]
     got = similarity.clusters(spark.createDataFrame(rows, "side string, " + SETS))
     assert sorted(tuple(r) for r in got.collect()) == [
         ("r", 1, "r", 1), ("r", 3, "r", 1), ("s", 2, "r", 1), ("s", 4, "s", 4), ("s", 5, "s", 4),
-    ]
+    ]
 
 
 def test_report_is_ordered_by_number(spark):
