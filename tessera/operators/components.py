@@ -40,6 +40,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(self_to_min).where(F.col("u") != F.col("v")).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every edge joins a node to the smallest node of its component.
+
+    Edges lead from greater to smaller nodes, so that holds once no node that has an
+    edge downwards has any other edge.
+    """
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("down")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("down"))
+    )
+    degrees = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("n"))
+    return degrees.where("down > 0 and n > 1").limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node that has an edge.
 
@@ -52,15 +65,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
         .distinct()
     )
-    size = current.count()
-    while True:
-        nxt = materialize(_small_star(_large_star(current)))
-        nxt_size = nxt.count()
-        if nxt_size == size and nxt.exceptAll(current).limit(1).count() == 0:
-            current = nxt
-            break
-        current, size = nxt, nxt_size
-    # Now every edge joins a node to its component's smallest node.
-    stars = current.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("component"))
+    while not _settled(current):
+        current = materialize(_small_star(_large_star(current)))
+    stars = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     centers = stars.select(F.col("component").alias("node"), "component").distinct()
-    return stars.unionByName(centers).distinct()
+    return stars.unionByName(centers)

@@ -44,4 +44,4 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(folder)
-    return spark.read.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
