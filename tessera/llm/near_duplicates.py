@@ -77,30 +77,34 @@ def _path(tree: int, depth: int):
 def _small_nodes(sets: DataFrame) -> DataFrame:
     """``node, doc_id``: for every tree, the small node in which a document ends, unless alone there."""
     first = sets.select("doc_id", F.posexplode(F.array(*(_path(t, 1) for t in range(TREES)))).alias("tree", "node"))
-    shared = materialize(first.groupBy("node").count().where("count > 1"))
-    small = first.join(shared.where(F.col("count") <= NODE_LIMIT), "node").select("node", "doc_id")
-    crowded = first.join(shared.where(F.col("count") > NODE_LIMIT).select("node"), "node").select("doc_id", "tree")
+    shared = first.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+    placed = materialize(first.join(shared, "node"))
+    crowded = placed.where(F.col("n") > NODE_LIMIT).select("doc_id", "tree")
     paths = F.array(*(F.array(*(_path(t, d) for d in range(2, DEPTH + 1))) for t in range(TREES)))
     deeper = materialize(
         crowded.join(sets, "doc_id").select("doc_id", "tree", F.posexplode(paths[F.col("tree")]).alias("depth", "node"))
     )
     sizes = deeper.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader")).where("n > 1")
     ends = (F.col("n") <= NODE_LIMIT) | (F.col("depth") == DEPTH - 2)
-    chosen = (
+    blocks = F.ceil(F.col("end.n") / NODE_LIMIT)
+    # A node in several blocks has its first document in each.
+    members = F.when(blocks > 1, F.array("doc_id", "end.leader")).otherwise(F.array("doc_id"))
+    deep = (
         deeper.join(sizes, "node")
         .where(ends)
         .groupBy("doc_id", "tree")
         .agg(F.min(F.struct("depth", "node", "n", "leader")).alias("end"))
-        .withColumn("blocks", F.ceil(F.col("end.n") / NODE_LIMIT))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", "tree"), F.col("blocks")))
-        .select(F.xxhash64("end.node", "block").alias("node"), "doc_id", "end.leader", "blocks")
+        .select(
+            F.xxhash64("end.node", F.pmod(F.xxhash64("doc_id", "tree"), blocks)).alias("node"),
+            F.explode(members).alias("doc_id"),
+        )
+        .distinct()
     )
-    leaders = chosen.where("blocks > 1").select("node", F.col("leader").alias("doc_id")).distinct()
-    return small.unionByName(chosen.select("node", "doc_id")).unionByName(leaders).distinct()
+    return placed.where(F.col("n") <= NODE_LIMIT).select("node", "doc_id").unionByName(deep)
 
 
 class _Groups:
-    """Disjoint sets over ``range(n)``."""
+    """Disjoint sets over ``range(n)``, each named for its smallest member."""
 
     def __init__(self, n: int) -> None:
         self.parent = list(range(n))
@@ -111,6 +115,10 @@ class _Groups:
             i = self.parent[i]
         return i
 
+    def join(self, i: int, j: int) -> None:
+        low, high = sorted((self.find(i), self.find(j)))
+        self.parent[high] = low
+
 
 def _likely_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Split each node into groups chained by similar minwise tokens; a group is named for its members."""
@@ -126,7 +134,7 @@ def _likely_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             tokens, groups = all_tokens[order], _Groups(b - a)
             for i in range(b - a - 1):
                 for j in np.flatnonzero((tokens[i + 1 :] == tokens[i]).sum(axis=1) >= SCREEN * len(_FACTORS)) + i + 1:
-                    groups.parent[groups.find(int(j))] = groups.find(i)
+                    groups.join(i, int(j))
             found: dict[int, list[int]] = {}
             for i, doc_id in enumerate(all_ids[order].tolist()):
                 found.setdefault(groups.find(i), []).append(doc_id)
@@ -140,11 +148,11 @@ def _likely_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _links(group: pd.DataFrame) -> pd.DataFrame:
-    """Links of a group confirmed on full sets, less those between documents already connected."""
+    """Join documents that links, confirmed on full sets, connect within a group: each to the first of them."""
     group = group.sort_values("doc_id")
     ids = group["doc_id"].to_numpy()
     sets = [s for _, s in _document_sets(pa.array(group["text"], pa.large_string()))]
-    groups, links = _Groups(len(ids)), []
+    groups = _Groups(len(ids))
     for i, one in enumerate(sets):
         for j in range(i):
             low, high = sorted((len(one), len(sets[j])))
@@ -152,9 +160,10 @@ def _links(group: pd.DataFrame) -> pd.DataFrame:
                 continue
             shared = len(np.intersect1d(one, sets[j], assume_unique=True))
             if 100 * shared >= LINK_PERCENT * (low + high - shared):
-                groups.parent[groups.find(i)] = groups.find(j)
-                links.append((ids[j], ids[i]))
-    return pd.DataFrame(links, columns=["u", "v"], dtype="int64")
+                groups.join(i, j)
+    first = np.array([groups.find(i) for i in range(len(ids))])
+    own = first != np.arange(len(ids))
+    return pd.DataFrame({"u": ids[first[own]], "v": ids[own]}, dtype="int64")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -180,7 +189,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("key_a", "key_b", "n_shingles", "first.*")
     )
     # A doc_id with several texts is several classes, linked through the id itself.
-    sets = classes.select("doc_id", "minwise").dropDuplicates(["doc_id"])
+    sets = materialize(classes.select("doc_id", "minwise").dropDuplicates(["doc_id"]))
     grouped = materialize(
         _small_nodes(sets)
         .join(sets, "doc_id")
