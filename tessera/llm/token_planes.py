@@ -14,6 +14,8 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -30,39 +32,56 @@ END_ID = 1
 BLOCK_IDS = 1 << 16
 # A chunk is closed when its documents have so many ids.
 CHUNK_IDS = 1 << 19
-# Words whose ids a task remembers; it starts afresh beyond that.
+# Words whose ids a Python worker remembers.
 KNOWN_WORDS = 400_000
 
 _CHUNKS = "shard int, chunk int, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    found = tokenizer.encode_batch([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-    return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-
-def encode_texts(tokenizer: Tokenizer, texts: list[bytes | None], known: dict[bytes, bytes]) -> Iterator[bytes]:
-    """The ids of each text as little-endian 32-bit integers; null texts have none.
+class WordIds:
+    """Ids of texts by one tokenizer, with the ids of words seen lately at hand.
 
     The tokenizer drops white space and joins nothing across it, so a text's ids
-    are those of its words, and each word is encoded once.
+    are those of its words, and a word is encoded once while it is remembered. Words
+    are remembered in two halves: when the newer one is full, the older one goes.
     """
-    for text in texts:
+
+    def __init__(self, model: str) -> None:
+        self.tokenizer = Tokenizer.from_str(model)
+        self.newer: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def encode(self, text: bytes | None) -> bytes:
+        """The ids of ``text`` as little-endian 32-bit integers; a null text has none."""
         words = text.split() if text else []
-        if new := [w for w in dict.fromkeys(words) if w not in known]:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            known.update(zip(new, _encode_words(tokenizer, new), strict=True))
-        yield b"".join([known[w] for w in words])
+        if len(self.newer) > KNOWN_WORDS // 2:
+            self.newer, self.older = {}, self.newer
+        newer, older = self.newer, self.older
+        new = []
+        for word in set(words).difference(newer):
+            if word in older:
+                newer[word] = older[word]
+            else:
+                new.append(word)
+        if new:
+            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+            newer.update((w, pack(f"<{len(ids)}I", *ids)) for w, ids in zip(new, (x.ids for x in found), strict=True))
+        return b"".join([newer[w] for w in words])
+
+
+@lru_cache(maxsize=1)
+def word_ids(model: str) -> WordIds:
+    """The one encoder of this process: Spark's Python workers run many tasks, which share what it remembers."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordIds(model)
 
 
 def to_planes(ids: bytes) -> list[bytes]:
     """Compressed byte planes of little-endian 32-bit ids, four for each block."""
-    pack = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(level=1).compress
     values = np.frombuffer(ids, np.uint8).reshape(-1, 4)
     return [
-        pack(np.ascontiguousarray(values[at : at + BLOCK_IDS, k]).tobytes())
+        compress(np.ascontiguousarray(values[at : at + BLOCK_IDS, k]).tobytes())
         for at in range(0, len(values), BLOCK_IDS)
         for k in range(4)
     ]
@@ -89,9 +108,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(model.value)
-        known: dict[bytes, bytes] = {}
+        encoder = word_ids(model.value)
         shard, chunk = TaskContext.get().partitionId(), 0
         doc_ids: list = []
         parts: list[bytes] = []
@@ -111,7 +128,8 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
             texts = batch.column("text").cast(pa.binary())
             for at in range(0, batch.num_rows, 64):
                 ids = batch.column("doc_id")[at : at + 64].to_pylist()
-                for doc_id, found in zip(ids, encode_texts(tokenizer, texts[at : at + 64].to_pylist(), known), strict=True):
+                for doc_id, text in zip(ids, texts[at : at + 64].to_pylist(), strict=True):
+                    found = encoder.encode(text)
                     doc_ids.append(doc_id)
                     parts.append(found + end)
                     held += len(found) // 4 + 1
