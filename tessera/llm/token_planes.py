@@ -15,7 +15,6 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tessera.llm.words import SEPARATORS, hash_spans, runs
 from tessera.runtime import checkpoint_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -32,48 +32,108 @@ END_ID = 1
 BLOCK_IDS = 1 << 16
 # A chunk is closed when its documents have so many ids.
 CHUNK_IDS = 1 << 19
-# Words whose ids a Python worker remembers.
-KNOWN_WORDS = 400_000
+# A Python worker forgets the ids of word parts when it knows more than so many.
+KNOWN_PARTS = 1_000_000
+
+# What a byte can be: white space, an ASCII letter, another ASCII character, or part
+# of a character that may belong with either (an apostrophe, all beyond ASCII).
+_SPACE, _LETTER, _SIGN, _EITHER = 0, 1, 2, 4
+_KINDS = np.full(256, _EITHER, np.uint8)
+_KINDS[:128] = [_LETTER if chr(b).isalpha() else _SIGN for b in range(128)]
+_KINDS[ord("'")] = _EITHER
+_KINDS[list(SEPARATORS)] = _SPACE
 
 _CHUNKS = "shard int, chunk int, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
 
-class WordIds:
-    """Ids of texts by one tokenizer, with the ids of words seen lately at hand.
+class TextIds:
+    """Ids of texts by one tokenizer, with the ids of word parts seen lately at hand.
 
-    The tokenizer drops white space and joins nothing across it, so a text's ids
-    are those of its words, and a word is encoded once while it is remembered. Words
-    are remembered in two halves: when the newer one is full, the older one goes.
+    The tokenizer lower-cases, drops white space and joins nothing across it, nor
+    across the border of an ASCII letter and another ASCII character other than an
+    apostrophe. Texts are cut into parts there, and a part is encoded once while it
+    is remembered. Parts are found and looked up by hash, a run of texts at a time.
     """
 
     def __init__(self, model: str) -> None:
         self.tokenizer = Tokenizer.from_str(model)
-        self.newer: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def encode(self, text: bytes | None) -> bytes:
-        """The ids of ``text`` as little-endian 32-bit integers; a null text has none."""
-        words = text.split() if text else []
-        if len(self.newer) > KNOWN_WORDS // 2:
-            self.newer, self.older = {}, self.newer
-        newer, older = self.newer, self.older
-        new = []
-        for word in set(words).difference(newer):
-            if word in older:
-                newer[word] = older[word]
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Byte-level tokens spell each byte as one character.
+        self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, token_id in self.tokenizer.get_vocab().items():
+            self.token_bytes[token_id] = len(token.removesuffix("</w>"))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = np.empty(0, np.uint64)
+        self.firsts = np.empty(0, np.int64)
+        self.sizes = np.empty(0, np.int64)
+        self.ids = np.empty(0, np.uint32)
+
+    def _one_by_one(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
+
+    def _together(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of parts without white space, encoded as one text and told apart by their length in bytes."""
+        joined = " ".join(parts)
+        spelled = joined if joined.isascii() else self.tokenizer.normalizer.normalize_str(joined)
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        part_ends = np.cumsum([len(p) for p in spelled.encode().split(b" ")])
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), part_ends) + 1
+        return ids, np.diff(ends, prepend=0)
+
+    def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
+        # White space beyond ASCII stands inside a part.
+        whole = np.array([p.split() == [p] for p in parts])
+        for chosen, encode in ((whole, self._together), (~whole, self._one_by_one)):
+            if chosen.any():
+                ids, sizes = encode([parts[i] for i in np.flatnonzero(chosen)])
+                at = np.searchsorted(self.known, hashes[chosen])
+                self.firsts = np.insert(self.firsts, at, len(self.ids) + np.cumsum(sizes) - sizes)
+                self.sizes = np.insert(self.sizes, at, sizes)
+                self.known = np.insert(self.known, at, hashes[chosen])
+                self.ids = np.append(self.ids, ids)
+
+    def encode(self, column: pa.Array) -> Iterator[bytes]:
+        """The ids of each text of a string column as little-endian 32-bit integers; a null text has none."""
+        for _, _, data, bounds in runs(column):
+            held = data.tobytes()
+            lowered = held.lower()
+            if any(token in lowered for token in self.special):
+                texts = [held[a:b].decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                ids, sizes = self._one_by_one(texts)
+                ends = np.concatenate(([0], np.cumsum(sizes)))
             else:
-                new.append(word)
-        if new:
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            newer.update((w, pack(f"<{len(ids)}I", *ids)) for w, ids in zip(new, (x.ids for x in found), strict=True))
-        return b"".join([newer[w] for w in words])
+                ids, ends = self._encode_run(data, held, bounds)
+            packed = ids.astype("<u4").tobytes()
+            yield from (packed[4 * a : 4 * b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True))
+
+    def _encode_run(self, data: np.ndarray, held: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        kinds = np.concatenate(([_SPACE], _KINDS[data], [_SPACE]))
+        border = (kinds[:-1] == _SPACE) | (kinds[1:] == _SPACE) | (kinds[:-1] + kinds[1:] == _LETTER + _SIGN)
+        border[bounds] = True
+        first = np.flatnonzero(border[:-1] & (kinds[1:-1] != _SPACE))
+        last = np.flatnonzero(border[1:] & (kinds[1:-1] != _SPACE)) + 1
+        hashes, at, which = np.unique(hash_spans(data, first, last, lower=True), return_index=True, return_inverse=True)
+        if len(self.known) > KNOWN_PARTS:
+            self._forget()
+        new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True))
+        if len(new):
+            spans = zip(first[at[new]].tolist(), last[at[new]].tolist(), strict=True)
+            self._learn(hashes[new], [held[a:b].decode("utf-8", "replace") for a, b in spans])
+        place = np.searchsorted(self.known, hashes)[which]
+        sizes = self.sizes[place]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.firsts[place] - ends[:-1], sizes)]
+        return ids, ends[np.searchsorted(first, bounds)]
 
 
 @lru_cache(maxsize=1)
-def word_ids(model: str) -> WordIds:
+def text_ids(model: str) -> TextIds:
     """The one encoder of this process: Spark's Python workers run many tasks, which share what it remembers."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordIds(model)
+    return TextIds(model)
 
 
 def to_planes(ids: bytes) -> list[bytes]:
@@ -108,7 +168,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_ids(model.value)
+        encoder = text_ids(model.value)
         shard, chunk = TaskContext.get().partitionId(), 0
         doc_ids: list = []
         parts: list[bytes] = []
@@ -125,17 +185,13 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
             return pa.RecordBatch.from_pylist([row], schema=_chunk_schema())
 
         for batch in batches:
-            texts = batch.column("text").cast(pa.binary())
-            for at in range(0, batch.num_rows, 64):
-                ids = batch.column("doc_id")[at : at + 64].to_pylist()
-                for doc_id, text in zip(ids, texts[at : at + 64].to_pylist(), strict=True):
-                    found = encoder.encode(text)
-                    doc_ids.append(doc_id)
-                    parts.append(found + end)
-                    held += len(found) // 4 + 1
-                    if held >= CHUNK_IDS:
-                        yield close()
-                        doc_ids, parts, held, chunk = [], [], 0, chunk + 1
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
+                doc_ids.append(doc_id)
+                parts.append(found + end)
+                held += len(found) // 4 + 1
+                if held >= CHUNK_IDS:
+                    yield close()
+                    doc_ids, parts, held, chunk = [], [], 0, chunk + 1
         if parts:
             yield close()
 

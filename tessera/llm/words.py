@@ -58,6 +58,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[size]
 
 
+def hash_spans(data: np.ndarray, first: np.ndarray, last: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hash of each span ``first:last`` of ``data``; equal bytes have equal hashes."""
+    power, inverse = _power_tables(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_LOWER_CODES if lower else _CODES)[data] * power[: len(data)], out=sums[1:])
+    return mix((sums[last] - sums[first]) * inverse[first] + (last - first).astype(np.uint64))
+
+
 def _hash_run(data: np.ndarray, bounds: np.ndarray, lower: bool) -> Words:
     n = len(data)
     if n == 0:
@@ -71,11 +79,7 @@ def _hash_run(data: np.ndarray, bounds: np.ndarray, lower: bool) -> Words:
     ends[:-1] &= ~inside[1:] | edge[1:-1]
     first = np.flatnonzero(begins)
     last = np.flatnonzero(ends) + 1
-    power, inverse = _power_tables(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((_LOWER_CODES if lower else _CODES)[data] * power[:n], out=sums[1:])
-    hashes = mix((sums[last] - sums[first]) * inverse[first] + (last - first).astype(np.uint64))
-    return Words(hashes, np.searchsorted(first, bounds))
+    return Words(hash_spans(data, first, last, lower), np.searchsorted(first, bounds))
 
 
 def runs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

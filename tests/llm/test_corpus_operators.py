@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -170,6 +171,18 @@ def test_token_ids_round_trip(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_ids_of_odd_texts_equal_the_tokenizer():
+    """Random strings of letters, signs, contractions, odd white space, combining marks and special tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_planes.TOKENIZER_FILE), encoding="utf-8") as file:
+        encoder = token_planes.TextIds(file.read())
+    pieces = [*"abSTe''!?.-_12 \n\x0b\x1c", "'s", "'LL", "'Re", *"éÉ\u0301\u0338=<«»\xa0\u3000’İ\u212aΣς½😀한\x85\u200b"]
+    random = np.random.default_rng(3)
+    texts = ["".join(random.choice(pieces, random.integers(40))) for _ in range(5000)]
+    for column in ([*texts, None, ""], [*texts[:50], "a<|endoftext|>b", "A<|ENDOFTEXT|>"]):
+        want = [np.array(encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in column]
+        assert list(encoder.encode(pa.array(column))) == want
+
+
 def test_planes_of_several_blocks():
     ids = np.arange(200_000, dtype="<u4").tobytes()
     assert token_planes.from_planes(token_planes.to_planes(ids)) == ids
