@@ -134,6 +134,19 @@ def term_count_maps(tf: DataFrame) -> DataFrame:
     )
 
 
+def term_trends(headlines: DataFrame, weights: DataFrame) -> DataFrame:
+    """``term, trend``: each term's weight in every year, years ascending, 0 in years without it.
+
+    The list of years is one row of at most 10,000 four-character entries.
+    """
+    years = headlines.agg(F.array_sort(F.collect_set("year")).alias("years"))
+    per_term = weights.groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("year", "weight"))).alias("found"))
+    trend = F.transform(
+        "years", lambda y: F.struct(y.alias("year"), F.coalesce(F.try_element_at("found", y), F.lit(0.0)).alias("weight"))
+    )
+    return per_term.crossJoin(F.broadcast(years)).select("term", trend.alias("trend"))
+
+
 def near_duplicate_headlines(headlines: DataFrame, tau: float = 0.8) -> DataFrame:
     """``line_no1, line_no2, year, sim``: same-year headlines with similar word sets."""
     sets = headlines.select(
@@ -196,6 +209,10 @@ def run_yearly_term_count_map(spark: SparkSession, tables_dir: str) -> DataFrame
     return term_count_maps(run_term_frequency_by_year(spark, tables_dir))
 
 
+def run_headline_term_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return term_trends(run_scan_headlines(spark, tables_dir), run_term_year_tfidf(spark, tables_dir))
+
+
 def run_headline_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_headlines(run_scan_headlines(spark, tables_dir))
 
@@ -289,3 +306,10 @@ SELECT line_no1, line_no2, year, round(shared / (s1.size + s2.size - shared), 6)
 FROM o JOIN s s1 ON s1.line_no = o.line_no1 JOIN s s2 ON s2.line_no = o.line_no2
 WHERE round(shared / (s1.size + s2.size - shared), 6) >= 0.8
 """
+
+HEADLINE_TERM_TREND_SQL = f"""
+WITH w AS ({TERM_YEAR_TFIDF_SQL}), y AS (SELECT DISTINCT year FROM ({HEADLINES_SQL})),
+t AS (SELECT DISTINCT term FROM w)
+SELECT t.term, list({{'year': y.year, 'weight': coalesce(w.weight, 0)}} ORDER BY y.year) AS trend
+FROM t CROSS JOIN y LEFT JOIN w ON w.term = t.term AND w.year = y.year GROUP BY t.term
+"""

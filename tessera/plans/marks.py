@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.sets import top_k_in_array
 from tessera.functions.text import shortest_double_text
 from tessera.operators.ranking import number_rows, top_k_per_group
 from tessera.sources.lines import read_table
@@ -56,6 +57,31 @@ def top_students(marks: DataFrame, k: int = TOP_K) -> DataFrame:
     return top.select("course", "rank", "student", "mark", "line_no")
 
 
+def course_quantiles(marks: DataFrame) -> DataFrame:
+    """``course, q1, median, q3``: exact quartiles, interpolated linearly between neighbouring marks.
+
+    Positions come from a distributed sort, so no course is gathered into one task.
+    """
+    placed = number_rows(marks, [F.col("mark").asc(), F.col("line_no").asc()], ["course"], name="place")
+    sizes = marks.groupBy("course").agg((F.count(F.lit(1)) - 1).alias("last"))
+
+    def quartile(k: int):
+        # The quantile lies at place 1 + last * k / 4.
+        below = F.max(F.when(F.col("place") == F.floor(F.col("last") * k / 4) + 1, F.col("mark")))
+        above = F.max(F.when(F.col("place") == F.ceil(F.col("last") * k / 4) + 1, F.col("mark")))
+        return below + (above - below) * (F.max(F.col("last") * k % 4) / 4)
+
+    return placed.join(sizes, "course").groupBy("course").agg(
+        quartile(1).alias("q1"), quartile(2).alias("median"), quartile(3).alias("q3")
+    )
+
+
+def best_marks(nested: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``line_no, student, best_marks``: the k best numeric marks of each line, ties by course."""
+    numeric = F.filter("marks", lambda m: m["mark"].isNotNull())
+    return nested.select("line_no", "student", top_k_in_array(numeric, k, "mark", "course").alias("best_marks"))
+
+
 def nested_course_average(items: DataFrame) -> DataFrame:
     """``course, avg`` over the numeric marks of flattened nested items."""
     return (
@@ -137,6 +163,14 @@ def run_student_average_nested(spark: SparkSession, tables_dir: str) -> DataFram
     return student_average(run_scan_nested_marks(spark, tables_dir))
 
 
+def run_course_mark_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return course_quantiles(run_scan_marks(spark, tables_dir))
+
+
+def run_best_marks_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return best_marks(run_scan_nested_marks(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 MARKS_SQL = r"""
@@ -212,3 +246,18 @@ m AS (SELECT student, count(mark) AS n, sum(mark::DECIMAL(38,10))::DOUBLE AS tot
 SELECT s.student, coalesce(m.n, 0)::BIGINT AS n_marks, CASE WHEN m.n > 0 THEN m.total / m.n END AS avg
 FROM s LEFT JOIN m USING (student)
 """
+
+COURSE_MARK_QUANTILES_SQL = f"""
+SELECT course, quantile_cont(mark, 0.25) AS q1, quantile_cont(mark, 0.5) AS median, quantile_cont(mark, 0.75) AS q3
+FROM ({MARKS_SQL}) GROUP BY course
+"""
+
+BEST_MARKS_PER_LINE_SQL = f"""
+WITH r AS (
+  SELECT line_no, course, mark, row_number() OVER (PARTITION BY line_no ORDER BY mark DESC, course) AS place
+  FROM ({FLATTEN_NESTED_MARKS_SQL}) WHERE mark IS NOT NULL
+), b AS (
+  SELECT line_no, list({{'course': course, 'mark': mark}} ORDER BY place) AS best_marks FROM r WHERE place <= 3 GROUP BY line_no
+)
+SELECT n.line_no, n.student, coalesce(b.best_marks, []) AS best_marks FROM ({NESTED_SQL}) n LEFT JOIN b USING (line_no)
+"""
