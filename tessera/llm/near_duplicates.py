@@ -11,6 +11,12 @@ Documents with equal sets are one node of the link graph from the start, so
 copies cost nothing. A node that never splits holds documents that agree on eight
 minwise tokens in a row, hence near copies of each other; it is dealt into
 blocks, anew in each tree, that all hold the node's first document as well.
+
+Each branching of a crowded node can part linked documents, so the trees alone
+would lose links among documents that share a long passage with many others. The
+links that are left between components of such documents are found by a prefix
+filter, which loses none: with shingles ordered from rare to common, two linked
+documents share one among the first of each.
 """
 
 from __future__ import annotations
@@ -35,6 +41,12 @@ NODE_LIMIT = 64
 # Pairs whose 64 minwise tokens agree less than this are not compared on their
 # full sets: six standard deviations below the threshold.
 SCREEN = 0.58
+# Documents of crowded nodes whose shingles are counted, to tell rare from common ones,
+# and the number of common ones that go to every task.
+COUNTED_DOCS = 30_000
+COMMON_SHINGLES = 1_000_000
+# Documents on each side of a comparison within a large group.
+BLOCK = 256
 
 _FACTORS = np.random.default_rng(8).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) | np.uint64(1)
 
@@ -74,8 +86,11 @@ def _path(tree: int, depth: int):
     return F.xxhash64(F.lit(tree), *(F.col("minwise")[tree * DEPTH + k] for k in range(depth)))
 
 
-def _small_nodes(sets: DataFrame) -> DataFrame:
-    """``node, doc_id``: for every tree, the small node in which a document ends, unless alone there."""
+def _small_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node, doc_id``: for every tree, the small node in which a document ends, unless alone there.
+
+    Also returns the ``doc_id`` of every document that was in a crowded node.
+    """
     first = sets.select("doc_id", F.posexplode(F.array(*(_path(t, 1) for t in range(TREES)))).alias("tree", "node"))
     shared = first.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
     placed = materialize(first.join(shared, "node"))
@@ -100,7 +115,97 @@ def _small_nodes(sets: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    return placed.where(F.col("n") <= NODE_LIMIT).select("node", "doc_id").unionByName(deep)
+    small = placed.where(F.col("n") <= NODE_LIMIT).select("node", "doc_id").unionByName(deep)
+    return small, crowded.select("doc_id").distinct()
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [s for _, s in _document_sets(batch.column("text"))]
+        found, counts = np.unique(np.concatenate(sets or [np.empty(0, np.uint64)]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["shingle", "n"])
+
+
+def _prefixes(common: np.ndarray, ranks: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each document, of which linked documents share at least one.
+
+    Of two linked documents, the one with fewer shingles has the first shared one among
+    those marked ``short``.
+    """
+    for batch in batches:
+        rows, kept, short = [], [np.empty(0, np.uint64)], [np.empty(0, bool)]
+        for row, shingles in _document_sets(batch.column("text")):
+            n = len(shingles)
+            rank = np.zeros(n, np.int64)
+            if len(common):
+                at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+                rank = np.where(common[at] == shingles, ranks[at], 0)
+            # At least this many of a document's shingles are shared with any linked one, and with a larger one.
+            shared, shared_with_larger = -(-LINK_PERCENT * n // 100), -(-2 * LINK_PERCENT * n // (100 + LINK_PERCENT))
+            first = shingles[np.argsort(rank, kind="stable")[: n - shared + 1]]
+            rows += [row] * len(first)
+            kept.append(first)
+            short.append(np.arange(len(first)) <= n - shared_with_larger)
+        taken = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.concatenate(kept).view(np.int64)), batch.column("doc_id").take(taken),
+                batch.column("component").take(taken), pa.array(np.concatenate(short)),
+            ],
+            names=["shingle", "doc_id", "component", "short"],
+        )
+
+
+def _prefix_nodes(texts: DataFrame) -> DataFrame:
+    """``node, doc_id``: groups in which every two linked rows of ``texts`` (doc_id, component, text) meet.
+
+    That holds for rows of different components; groups within one component are left out.
+    """
+    step = max(1, texts.select("doc_id").count() // COUNTED_DOCS)
+    counted = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("text")
+    common = (
+        counted.mapInArrow(_count_shingles, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+        .where("n > 4").orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas()
+    )
+    shingles, ranks = common["shingle"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
+    order = np.argsort(shingles)
+    shared = texts.sparkSession.sparkContext.broadcast((shingles[order], ranks[order]))
+    prefixes = materialize(
+        texts.mapInArrow(
+            lambda batches: _prefixes(*shared.value, batches), "shingle long, doc_id long, component long, short boolean"
+        )
+    )
+    nodes = (
+        prefixes.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.sum(F.col("short").cast("long")).alias("n_short"))
+        .groupBy("shingle")
+        .agg(
+            F.sum("n").alias("n"), F.sum("n_short").alias("n_short"), F.count("*").alias("n_components"),
+            F.max(F.struct("n", "component")).alias("main"),
+        )
+        .where("n_components > 1 and n_short > 0")
+    )
+    # Two documents to compare include a short one and one outside the main component.
+    # The fewer of these, in blocks, meet all documents of the node, in blocks.
+    n_rest = F.col("n") - F.col("main.n")
+    by_rest = n_rest <= F.col("n_short")
+    leads = F.when(by_rest, F.col("component") != F.col("main.component")).otherwise(F.col("short"))
+    cells = (
+        prefixes.join(nodes, "shingle")
+        .withColumn("lead_blocks", F.ceil(F.least(n_rest, "n_short") / BLOCK))
+        .withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+        .withColumn("lead_block", F.pmod(F.xxhash64("doc_id", F.lit(1)), "lead_blocks"))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(2)), "blocks"))
+    )
+    met = F.transform(F.sequence(F.lit(0).cast("long"), F.col("lead_blocks") - 1), lambda k: F.xxhash64("shingle", k, "block"))
+    led = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: F.xxhash64("shingle", "lead_block", k))
+    # Many shingles bring the same documents together.
+    return (
+        cells.select("doc_id", F.explode(F.when(leads, F.array_union(met, led)).otherwise(met)).alias("cell"))
+        .groupBy("cell").agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))
+        .where(F.size("ids") > 1)
+        .select("ids").distinct()
+        .select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("doc_id"))
+    )
 
 
 class _Groups:
@@ -166,6 +271,23 @@ def _links(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"u": ids[first[own]], "v": ids[own]}, dtype="int64")
 
 
+def _node_links(texts: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``u, v``: links that connect what is linked within each of ``nodes`` (node, doc_id)."""
+    grouped = materialize(
+        nodes.join(sets, "doc_id")
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("doc_id", "minwise")).alias("documents"))
+        .select("documents")
+        .mapInArrow(_likely_groups, "members long, doc_id long")
+        .distinct()
+    )
+    # First the few texts that are in a group at all, then each to its groups.
+    wanted = materialize(grouped.select("doc_id").distinct().sortWithinPartitions("doc_id"))
+    return (
+        texts.join(wanted, "doc_id", "left_semi").join(grouped, "doc_id").groupBy("members").applyInPandas(_links, "u long, v long")
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (doc_id, text).
 
@@ -190,20 +312,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     # A doc_id with several texts is several classes, linked through the id itself.
     sets = materialize(classes.select("doc_id", "minwise").dropDuplicates(["doc_id"]))
-    grouped = materialize(
-        _small_nodes(sets)
-        .join(sets, "doc_id")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("doc_id", "minwise")).alias("documents"))
-        .select("documents")
-        .mapInArrow(_likely_groups, "members long, doc_id long")
-        .distinct()
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    nodes, crowded = _small_nodes(sets)
+    joined = connected_components(_node_links(texts, sets, nodes)).withColumnRenamed("node", "doc_id")
+    crowded = materialize(
+        crowded.join(joined, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"))
     )
-    # First the few texts that are in a group at all, then each to its groups.
-    wanted = materialize(grouped.select("doc_id").distinct().sortWithinPartitions("doc_id"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
-    links = texts.join(grouped, "doc_id").groupBy("members").applyInPandas(_links, "u long, v long")
-    joined = connected_components(links).withColumnRenamed("node", "doc_id")
+    if not crowded.isEmpty():
+        more = _node_links(texts, sets, _prefix_nodes(texts.join(crowded, "doc_id")))
+        known = joined.select(F.col("doc_id").alias("u"), F.col("component").alias("v"))
+        joined = connected_components(known.unionByName(more)).withColumnRenamed("node", "doc_id")
     components = classes.join(joined, "doc_id", "left").select(
         "key_a", "key_b", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

@@ -102,6 +102,16 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert got.where("component_id = 0").count() == 300
 
 
+def test_pairs_within_a_crowd_that_shares_a_passage_are_all_found(spark):
+    # Two documents of a pair have 86% of their shingles in common, those of different pairs 75%.
+    passage = numbered(0, 800)
+    rows = [
+        (k, " ".join([*passage, *numbered(10_000 + 100 * (k // 2), 62), *numbered(100_000 + 100 * k, 66)])) for k in range(600)
+    ]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {k: k - k % 2 for k in range(600)}
+
+
 def test_repeated_passages_equal_brute_force(spark, docs, data_root):
     for frame in (docs, table(spark, data_root)):
         rows = sorted({(r["doc_id"], r["text"]) for r in frame.collect() if r["doc_id"] is not None}, key=lambda r: r[0])
