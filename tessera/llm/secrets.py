@@ -3,7 +3,7 @@
 Three patterns give the base findings: values assigned to well-known names, access
 key ids, and long hexadecimal strings. Beyond these, assignments are read as
 name-literal pairs, in the forms that source code, shell, JSON, YAML and INI files
-share. Names that stand for a literal carry it on, so ``seed = "x8…"`` followed by
+share; a target can be a subscript or have a type. Names that stand for a literal carry it on, so ``seed = "x8…"`` followed by
 ``client_secret = seed`` marks the literal. A literal counts as a secret if its
 target's name is sensitive and it looks random enough for that name.
 """
@@ -27,10 +27,16 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
+# A type between a name and its assignment sign: str | None, Optional[str], &'static str.
+_TYPE_PART = r"""[&*]?(?:'\w{1,20}\x20)?[\w.$]{1,60}(?:\[[^\n=]{0,60}\]|<[^\n=]{0,60}>)?\??"""
+_TYPE = rf"{_TYPE_PART}(?:\x20?\|\x20?{_TYPE_PART}){{0,3}}"
+# A typed target has a quoted value or spaces around its sign; otherwise "name: a=b" has the value "a=b".
 _PAIR = re.compile(
-    r"""(?<![\w.$-])(?P<quote>["']?)(?P<name>[A-Za-z_$][\w.$-]*)(?P=quote)
-        [\x20\t]*(?::=|=>|=(?!=)|:(?![:/]))[\x20\t]*
-        (?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){}\[\]]+))""",
+    rf"""(?<![\w.$-])(?P<quote>["']?)(?P<name>[A-Za-z_$][\w.$-]*)(?P=quote)(?:[\x20\t]*\]|\[\d*\])?
+        (?:[\x20\t]*:[\x20\t]*(?P<type>{_TYPE})(?:[\x20\t]*=(?=[\x20\t]*["'])|[\x20\t]+=(?=[\x20\t]))
+          |[\x20\t]+(?:string|\[\]byte)[\x20\t]*=(?!=)
+          |[\x20\t]*(?::=|=>|=(?!=)|:(?![:/])))[\x20\t]*
+        (?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){{}}\[\]]+))""",
     re.VERBOSE,
 )
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
@@ -78,7 +84,9 @@ def assigned_secrets(text: str) -> list[Span]:
             place = constants[match[kind]]
         constants[match["name"]] = place
         literal = text[place[0] : place[1]]
-        if name_weight(match["name"]) * literal_weight(literal) >= MIN_SCORE:
+        # In "note: secret = ...", what looks like a type is the name.
+        weight = max(name_weight(match["name"]), name_weight(match["type"] or ""))
+        if weight * literal_weight(literal) >= MIN_SCORE:
             found[place] = Span("literal", *place)
     return list(found.values())
 

@@ -259,6 +259,20 @@ def test_secrets_follow_assignments():
     assert secrets.find_secrets("") == ([], [])
 
 
+def test_secrets_of_typed_and_subscript_targets():
+    # Made-up credentials.
+    value = "xK93-kfj2kQ"
+    for target in (
+        "db_password: str =", "db_password: str | None =", "clientSecret: Optional[str] =", "const API_SECRET: &'static str =",
+        'config["client_secret"] =', "config['db']['client_secret']=", "char db_password[] =", "var dbPassword string =",
+        "db_password =", '"db_password":', "note: client_secret =",
+    ):
+        text = f'{target} "{value}"'
+        base, more = secrets.find_secrets(text)
+        assert any(value in text[s.start : s.end] for s in [*base, *more]), target
+    assert secrets.find_secrets(f'title: str = "{value}"\nrow["name"] = "{value}"') == ([], [])
+
+
 def test_personal_data_base_and_repeats():
     # Made-up contact data; the card number is a made-up one with a right check digit.
     text = "Write to anna.k77@mail.example.com, later anna.k77 paid 4735 3200 8523 7796 from 10.0.0.256 or +1 (555) 555-0134."
