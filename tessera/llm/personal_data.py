@@ -3,7 +3,8 @@
 Four patterns give the base findings. A skip-chain conditional random field then looks
 for further mentions of the same data that no pattern fits, such as a card number
 written in another grouping or a mailbox name without its domain. Its nodes are the
-tokens with a digit or an at sign. Neighbouring tokens are linked in a chain, and
+tokens with a digit or an at sign, and all places that repeat the mailbox name or the
+digits of a base finding, whatever signs stand between them. Neighbouring tokens are linked in a chain, and
 distant tokens that repeat the same letters or digits are linked by skip edges.
 Loopy message passing carries the labels of the base findings along both kinds of
 links, so one text labels one thing consistently. What it adds are tokens that a skip
@@ -43,6 +44,15 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TOKEN = re.compile(r"[^\s0-9@]*[0-9@]\S*")
 _DIGIT = re.compile(r"[0-9]")
+_DIGIT_RUN = re.compile(r"[0-9](?:[^\w\n]{0,3}[0-9])+")
+# Mailboxes named for a task, whose names are common words.
+ROLES = frozenset(
+    "abuse admin careers contact editor feedback helpdesk hostmaster info marketing newsletter noreply office "
+    "postmaster press privacy sales security service support webmaster".split()
+)
+# A phone number may be repeated without its country code, of up to three digits.
+COUNTRY_DIGITS = 3
+LEAST_PHONE = 7
 
 
 def passes_luhn(digits: str) -> bool:
@@ -118,6 +128,67 @@ def _tokens(text: str, base: list[Span]) -> list[_Token]:
     return tokens
 
 
+def _outside(tokens: list[_Token], spans: list[Span] | list[_Token], size: int) -> list[_Token]:
+    """``tokens`` that touch none of ``spans``, in a text of ``size`` letters."""
+    taken = bytearray(size)
+    for span in spans:
+        taken[span.start : span.end] = b"\1" * (span.end - span.start)
+    return [t for t in tokens if taken.find(1, t.start, t.end) < 0]
+
+
+def _mentions(text: str, base: list[Span]) -> list[_Token]:
+    """Places outside the base findings that repeat the mailbox name or all digits of one."""
+    names, numbers = set(), {}
+    for span in base:
+        value = text[span.start : span.end]
+        if span.kind == "email":
+            names.add(value.split("@")[0].lower())
+            continue
+        digits = "".join(_DIGIT.findall(value))
+        for k in range(COUNTRY_DIGITS + 1 if span.kind == "phone" else 1):
+            if len(digits) - k >= (LEAST_PHONE if k else LEAST_CORE):
+                numbers.setdefault(digits[k:], digits)
+    found = []
+    lower = text.lower() if names else ""
+    # A few capitals have more letters in lower case, which would shift all places.
+    lower = lower if len(lower) == len(text) else text
+    for name in names:
+        core = re.sub(r"[\W_]", "", name)
+        if len(core) < LEAST_CORE or core in ROLES:
+            continue
+        at = lower.find(name)
+        while at >= 0:
+            end = at + len(name)
+            if not (at and (lower[at - 1].isalnum() or lower[at - 1] in "._%+-@")) and not re.match(r"[._%+-]*[\w@]", lower[end : end + 8]):
+                found.append(_Token(at, end, core, 0))
+            at = lower.find(name, end)
+    if numbers:
+        for run in _DIGIT_RUN.finditer(text):
+            places = [run.start() + m.start() for m in _DIGIT.finditer(run[0])]
+            digits = "".join(text[k] for k in places)
+            # The whole run, less zeros dialled before a number.
+            for skip in range(min(3, len(digits))):
+                if digits[:skip].strip("0") == "" and digits[skip:] in numbers:
+                    found.append(_Token(run.start(), run.end(), numbers[digits[skip:]], 0))
+                    break
+    return _outside(found, base, len(text)) if found else found
+
+
+def _with_mentions(text: str, tokens: list[_Token], base: list[Span]) -> list[_Token]:
+    """``tokens`` with one for each mention in place of those it covers, and one for each base finding mentioned."""
+    mentions = _mentions(text, base)
+    if not mentions:
+        return tokens
+    cores = {m.core for m in mentions}
+    whole = []
+    for span in base:
+        value = text[span.start : span.end]
+        core = re.sub(r"[\W_]", "", value.split("@")[0]).lower() if span.kind == "email" else "".join(_DIGIT.findall(value))
+        if core in cores:
+            whole.append(_Token(span.start, span.end, core, LABELS.index(span.kind)))
+    return sorted([*mentions, *whole, *_outside(tokens, mentions + whole, len(text))])
+
+
 def _near(one: _Token, two: _Token) -> bool:
     return two.start - one.end <= 2
 
@@ -220,7 +291,7 @@ def find_personal_data(text: str, potentials: Potentials) -> tuple[list[Span], l
     base = base_findings(text)
     if not base:
         return base, []
-    tokens = _tokens(text, base)
+    tokens = _with_mentions(text, _tokens(text, base), base)
     open_ones = [k for k in _connected(tokens) if not tokens[k].label]
     if not open_ones:
         return base, []

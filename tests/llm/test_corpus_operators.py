@@ -283,6 +283,20 @@ def test_personal_data_base_and_repeats():
     assert personal_data.find_personal_data("12 tables, 13 chairs", potentials) == ([], [])
 
 
+def test_personal_data_in_other_forms():
+    # Made-up contact data; the card number is a made-up one with a right check digit.
+    potentials = personal_data.count_potentials(iter(["Ask b.lee91@mail.example.com or +1 (555) 555-0199."] * 20))
+    for first, kind, again in (
+        ("anna.lee@mail.example.com", "email", "anna.lee"),
+        ("4735 3200 8523 7796", "card", "4735.3200.8523.7796"),
+        ("4735320085237796", "card", "4735 / 3200 / 8523 / 7796"),
+        ("+1 (555) 555-0134", "phone", "5555550134"),
+    ):
+        text = f"First {first} was given, then {again} was seen, and support too."
+        _, more = personal_data.find_personal_data(text, potentials)
+        assert [(s.kind, text[s.start : s.end]) for s in more] == [(kind, again)]
+
+
 def test_leaked_items_are_found(spark, docs, empty):
     items = [(k, " ".join(numbered(10_000 + 50 * k, 12 + 15 * k))) for k in range(8)] + [(90, None), (None, "a b"), (91, "solo")]
     texts = [(k, " ".join(numbered(70_000, 100 * k) + items[k][1].upper().split() + numbered(80_000, 40))) for k in range(8)]
