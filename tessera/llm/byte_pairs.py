@@ -23,7 +23,6 @@ from functools import lru_cache
 from math import inf
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +32,12 @@ from tokenizers import Tokenizer
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # A Python worker forgets the ids of words when it knows more than so many. Words of
 # more characters than these are not remembered.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 400_000
 KNOWN_WORD_SIZE = 64
+# Results leave a task in batches of at most so many texts.
+BATCH_TEXTS = 1_000
+# So many answers to whether one token fits behind another are remembered.
+KNOWN_FITS = 1 << 17
 
 # How a byte-level model cuts a text into words before it merges bytes.
 _WORDS = regex.compile(r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -50,20 +53,32 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-class BytePairs(dict):
-    """Packed ids of the words seen lately; an unknown word is encoded when it is looked up."""
+class Spellings:
+    """The bytes of every token of a byte-level model."""
 
     def __init__(self, model: str) -> None:
-        super().__init__()
         spec = json.loads(model)
         splitter = spec["pre_tokenizer"] or {}
         if spec["model"]["type"] != "BPE" or spec["normalizer"] or splitter.get("type") != "ByteLevel":
             raise ValueError("the tokenizer file must hold a byte-level BPE model without normalizer")
         letters = _byte_letters()
+        self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+        self.bytes_of |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+    def decode(self, ids: bytes) -> str:
+        """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
+        return b"".join(map(self.bytes_of.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
+
+
+class BytePairs(dict):
+    """Packed ids of the words seen lately; an unknown word is encoded when it is looked up."""
+
+    def __init__(self, model: str) -> None:
+        super().__init__()
+        bytes_of = Spellings(model).bytes_of
+        spec = json.loads(model)
         vocab = spec["model"]["vocab"]
-        self.spelled = {i: bytes(letters[c] for c in token) for token, i in vocab.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.spelled |= {i: token.encode() for token, i in self.special.items()}
         self._cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._splitter = Tokenizer.from_str(model).pre_tokenizer
         self._alike: set[str] = set()
@@ -71,9 +86,9 @@ class BytePairs(dict):
         self._read_merges([m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]], vocab)
         self.tokens = ahocorasick.Automaton()
         for i in vocab.values():
-            self.tokens.add_word(self.spelled[i].decode("latin-1"), (i, len(self.spelled[i])))
+            self.tokens.add_word(bytes_of[i].decode("latin-1"), (i, len(bytes_of[i])))
         self.tokens.make_automaton()
-        self.fits = lru_cache(maxsize=1 << 20)(self._fits)
+        self.fits = lru_cache(maxsize=KNOWN_FITS)(self._fits)
 
     def _read_merges(self, merges: list[list[str]], vocab: dict[str, int]) -> None:
         """Ranks of pairs, and the tokens on both edges of each token with the rank at which they are merged on."""
@@ -157,10 +172,6 @@ class BytePairs(dict):
                 found.extend(map(self.__getitem__, self._words(part)))
         return b"".join(found)
 
-    def decode(self, ids: bytes) -> str:
-        """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.spelled.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
 def byte_pairs(model: str) -> BytePairs:
@@ -168,22 +179,39 @@ def byte_pairs(model: str) -> BytePairs:
     return BytePairs(model)
 
 
+@lru_cache(maxsize=1)
+def spellings(model: str) -> Spellings:
+    return Spellings(model)
+
+
 def _model_text(spark: SparkSession, tokenizer_file: str):
     with open(tokenizer_file, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_TEXTS):
+            yield batch.slice(at, BATCH_TEXTS)
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``doc_id, ids`` of every row of ``docs`` (doc_id, text); ``ids`` are little-endian 32-bit integers."""
+    """``doc_id, ids, decoded`` of every row of ``docs`` (doc_id, text).
+
+    ``ids`` are little-endian 32-bit integers, and ``decoded`` is the text that they spell.
+    It is worked out beside the ids, in the same task.
+    """
     model = _model_text(docs.sparkSession, tokenizer_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_pairs(model.value)
-        for batch in batches:
-            ids = pa.array([encoder.encode(text.as_py()) for text in batch.column("text")], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
+        encoder, tokens = byte_pairs(model.value), spellings(model.value)
+        for batch in _slices(batches):
+            ids = [encoder.encode(text.as_py()) for text in batch.column("text")]
+            columns = [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(tokens.decode, ids), pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids binary")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return rows.mapInArrow(encode, "doc_id long, ids binary, decoded string")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -191,9 +219,9 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     model = _model_text(encoded.sparkSession, tokenizer_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_pairs(model.value)
-        for batch in batches:
-            text = pa.array([encoder.decode(ids.as_py() or b"") for ids in batch.column("ids")], pa.string())
+        tokens = spellings(model.value)
+        for batch in _slices(batches):
+            text = pa.array([tokens.decode(ids.as_py() or b"") for ids in batch.column("ids")], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, text], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")
@@ -202,10 +230,9 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 def run_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids of the ``documents`` table and the texts they decode to, as counts and checksums."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    encoded = encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), file)
-    return decode_ids(encoded, file).select(
+    return encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), file).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
