@@ -11,7 +11,7 @@ links, so one text labels one thing consistently. What it adds are tokens that a
 edge or the chain connects to a base finding; documents without any are left alone.
 
 The potentials are log ratios counted on a bounded sample of documents, with the base
-findings as labels.
+findings as labels. Texts may have any length: every step takes time in proportion to it.
 """
 
 from __future__ import annotations
@@ -22,15 +22,17 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.spans import Span, overlaps, scan_spans
+from tessera.llm.spans import Span, scan_spans
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("other", *KINDS)
-# Documents that the potentials are counted on.
+# About so many documents, chosen by a hash of their id, are what the potentials are counted on.
 SAMPLE_DOCS = 3_000
 # Letters or digits that two tokens must share to be linked.
 LEAST_CORE = 6
@@ -42,7 +44,7 @@ _MAILBOX = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TOKEN = re.compile(r"[^\s0-9@]*[0-9@]\S*")
+_TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*")
 _DIGIT = re.compile(r"[0-9]")
 _DIGIT_RUN = re.compile(r"[0-9](?:[^\w\n]{0,3}[0-9])+")
 # Mailboxes named for a task, whose names are common words.
@@ -152,16 +154,17 @@ def _mentions(text: str, base: list[Span]) -> list[_Token]:
     lower = text.lower() if names else ""
     # A few capitals have more letters in lower case, which would shift all places.
     lower = lower if len(lower) == len(text) else text
+    searched = ahocorasick.Automaton()
     for name in names:
         core = re.sub(r"[\W_]", "", name)
-        if len(core) < LEAST_CORE or core in ROLES:
-            continue
-        at = lower.find(name)
-        while at >= 0:
-            end = at + len(name)
+        if len(core) >= LEAST_CORE and core not in ROLES:
+            searched.add_word(name, (len(name), core))
+    if len(searched):
+        searched.make_automaton()
+        for last, (size, core) in searched.iter(lower):
+            at, end = last + 1 - size, last + 1
             if not (at and (lower[at - 1].isalnum() or lower[at - 1] in "._%+-@")) and not re.match(r"[._%+-]*[\w@]", lower[end : end + 8]):
                 found.append(_Token(at, end, core, 0))
-            at = lower.find(name, end)
     if numbers:
         for run in _DIGIT_RUN.finditer(text):
             places = [run.start() + m.start() for m in _DIGIT.finditer(run[0])]
@@ -205,24 +208,34 @@ def _skip_edges(tokens: list[_Token]) -> list[tuple[int, int]]:
     return edges
 
 
-def count_potentials(texts: Iterator[str]) -> Potentials:
-    """Potentials from texts labelled by their base findings."""
+def count_labels(texts: Iterator[str]) -> Counter:
+    """How often each (shape, label), pair of neighbouring labels and kind of skip edge occurs in ``texts``.
+
+    The labels are the base findings. Keys are ``(what, first, second)``.
+    """
+    counts: Counter = Counter()
+    for text in texts:
+        tokens = _tokens(text, base_findings(text))
+        counts.update(("shape", _shape(text[t.start : t.end]), str(t.label)) for t in tokens)
+        counts.update(("chain", str(a.label), str(b.label)) for a, b in zip(tokens, tokens[1:], strict=False) if _near(a, b))
+        counts.update(("skip", str(tokens[a].label == tokens[b].label), "") for a, b in _skip_edges(tokens))
+    return counts
+
+
+def potentials_of(counts: Counter) -> Potentials:
+    """Potentials from the counts of :func:`count_labels`."""
     shapes: dict[str, Counter] = {}
     labels: Counter = Counter()
     pairs = np.ones((len(LABELS), len(LABELS)))
+    for (what, one, two), n in counts.items():
+        if what == "shape":
+            shapes.setdefault(one, Counter())[int(two)] += n
+            labels[int(two)] += n
+        elif what == "chain":
+            pairs[int(one), int(two)] += n
     # Before any count, 19 of 20 repeated tokens are taken to mean the same.
-    same, links = 19, 20
-    for text in texts:
-        tokens = _tokens(text, base_findings(text))
-        for token in tokens:
-            shapes.setdefault(_shape(text[token.start : token.end]), Counter())[token.label] += 1
-            labels[token.label] += 1
-        for one, two in zip(tokens, tokens[1:], strict=False):
-            if _near(one, two):
-                pairs[one.label, two.label] += 1
-        for one, two in _skip_edges(tokens):
-            links += 1
-            same += tokens[one].label == tokens[two].label
+    same = 19 + counts["skip", "True", ""]
+    links = 20 + counts["skip", "True", ""] + counts["skip", "False", ""]
     total = sum(labels.values())
     prior = [(labels[k] + 1) / (total + len(LABELS)) for k in range(len(LABELS))]
     # Shapes are weak evidence, since the patterns that gave the labels have already refused the token.
@@ -299,19 +312,32 @@ def find_personal_data(text: str, potentials: Potentials) -> tuple[list[Span], l
     more = []
     for k in sorted(open_ones):
         label = int(chances[k].argmax())
-        span = Span(LABELS[label], tokens[k].start, tokens[k].end)
-        if label and chances[k, label] >= MIN_CHANCE and not overlaps(span, base):
-            more.append(span)
-    return base, more
-
-
-def learn(docs: DataFrame) -> Potentials:
-    """Potentials from the first documents of ``docs`` (doc_id, text) in the order of a hash."""
-    sample = docs.where("text is not null").orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id").limit(SAMPLE_DOCS)
-    # A text's tokens without their surroundings are all that counting needs.
-    kept = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"((?:[^\s0-9@]*[0-9@]\S*\s{0,2})+)"), F.lit(1))
-    rows = sample.select(F.array_join(kept, " . ").alias("kept")).where("kept <> ''").toLocalIterator()
-    return count_potentials(row["kept"] for row in rows)
+        if label and chances[k, label] >= MIN_CHANCE:
+            more.append(tokens[k]._replace(label=label))
+    return base, [Span(LABELS[t.label], t.start, t.end) for t in _outside(more, base, len(text))]
+
+
+def learn(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Potentials:
+    """Potentials counted on about ``sample_docs`` documents of ``docs`` (doc_id, text), all if there are fewer.
+
+    A hash of doc_id chooses them, and one text of each counts. Texts stay in their tasks;
+    only the counts of shapes and labels are brought together.
+    """
+    share = min(1.0, sample_docs / max(1, docs.count()))
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = docs.where(chosen).groupBy("doc_id").agg(F.max(F.col("text").cast("string")).alias("text")).where("text is not null")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            counts += count_labels(text.as_py() for text in batch.column("text"))
+        rows = [{"what": what, "one": one, "two": two, "n": n} for (what, one, two), n in counts.items()]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    found = sample.select("text").mapInArrow(count, "what string, one string, two string, n long")
+    totals = found.groupBy("what", "one", "two").agg(F.sum("n").alias("n")).collect()
+    return potentials_of(Counter({(r["what"], r["one"], r["two"]): r["n"] for r in totals}))
 
 
 def scan_personal_data(docs: DataFrame, potentials: Potentials) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -273,10 +274,49 @@ def test_secrets_of_typed_and_subscript_targets():
     assert secrets.find_secrets(f'title: str = "{value}"\nrow["name"] = "{value}"') == ([], [])
 
 
+def made_up_potentials():
+    # Made-up contact data.
+    return personal_data.potentials_of(personal_data.count_labels(iter(["Ask b.lee91@mail.example.com or +1 (555) 555-0199."] * 20)))
+
+
+def test_personal_data_of_very_long_texts(spark):
+    # Made-up contact data, numbers and letters, far longer than any document should be.
+    texts = ["7 " * 100_000, "x" * 1_000_000, "1.2.3.4 " * 30_000, " ".join(f"user{k}x@mail.example.com user{k}x" for k in range(20_000)), "@" * 300_000]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    start = time.time()
+    got = {r["doc_id"]: r for r in personal_data.scan_personal_data(frame, personal_data.learn(frame)).collect()}
+    assert time.time() - start < 60
+    assert (got[0]["n_email"], got[2]["n_ip"], got[3]["n_email"]) == (0, 30_000, 20_000)
+
+
+def brute_personal_data(text):
+    """Spans of the four patterns as one would write them down, without any shortcut."""
+    checks = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(re.sub("[^0-9]", "", m)) <= 19 and luhn(re.sub("[^0-9]", "", m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    }
+    return sorted((k, *m.span()) for k, (p, fits) in checks.items() for m in re.finditer(p, text) if fits(m[0]))
+
+
+def luhn(digits):
+    return sum(int(c) if k % 2 == 0 else sum(map(int, str(2 * int(c)))) for k, c in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_personal_data_patterns_equal_brute_force(spark, data_root):
+    random = np.random.default_rng(11)
+    signs = [*"0123456789", *"0123456789", " ", "-", ".", "@", "+", "(", "a", "b.c", "é", "\n"]
+    texts = ["".join(random.choice(signs, random.integers(60))) for _ in range(20_000)]
+    texts += [r["text"] or "" for r in table(spark, data_root).collect()]
+    for text in texts:
+        assert sorted(map(tuple, personal_data.base_findings(text))) == brute_personal_data(text)
+
+
 def test_personal_data_base_and_repeats():
     # Made-up contact data; the card number is a made-up one with a right check digit.
     text = "Write to anna.k77@mail.example.com, later anna.k77 paid 4735 3200 8523 7796 from 10.0.0.256 or +1 (555) 555-0134."
-    potentials = personal_data.count_potentials(iter(["Ask b.lee91@mail.example.com or +1 (555) 555-0199."] * 20))
+    potentials = made_up_potentials()
     base, more = personal_data.find_personal_data(text, potentials)
     assert [(s.kind, text[s.start : s.end]) for s in more] == [("email", "anna.k77")]
     assert Counter(s.kind for s in base) == {"email": 1, "card": 1, "phone": 1}
@@ -285,7 +325,7 @@ def test_personal_data_base_and_repeats():
 
 def test_personal_data_in_other_forms():
     # Made-up contact data; the card number is a made-up one with a right check digit.
-    potentials = personal_data.count_potentials(iter(["Ask b.lee91@mail.example.com or +1 (555) 555-0199."] * 20))
+    potentials = made_up_potentials()
     for first, kind, again in (
         ("anna.lee@mail.example.com", "email", "anna.lee"),
         ("4735 3200 8523 7796", "card", "4735.3200.8523.7796"),
