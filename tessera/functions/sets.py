@@ -77,9 +77,13 @@ def position_compatible(
     first common token, so rows failing here can be dropped before the pairs
     are de-duplicated. Exact integer arithmetic: (1 + t) * room >= t * (|A| + |B|).
     """
+    return overlap_compatible(F.least(size_a - pos_a, size_b - pos_b) + 1, size_a, size_b, tau)
+
+
+def overlap_compatible(shared: Column, size_a: Column, size_b: Column, tau: float) -> Column:
+    """Whether two sets that share at most ``shared`` tokens can reach Jaccard >= t."""
     big_t = _scaled_threshold(tau)
-    room = (F.least(size_a - pos_a, size_b - pos_b) + 1).cast("long")
-    return room * (_SCALE + big_t) >= (size_a + size_b).cast("long") * big_t
+    return shared.cast("long") * (_SCALE + big_t) >= (size_a + size_b).cast("long") * big_t
 
 
 def length_band(size: Column, tau: float) -> Column:

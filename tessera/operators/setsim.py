@@ -13,27 +13,33 @@ Plan (all DataFrame operations, no Python per row):
 3. Each record posts only its first ``p = n - ceil(n * t) + 1`` numbers
    (``t = tau - 1e-6``); two sets with Jaccard >= t must share one of them.
 4. Equi-join the postings on the token number (plus optional group columns),
-   keeping only pairs whose sizes and token positions still allow the
-   threshold (length and positional filters), and de-duplicate the candidate
-   ids. Only ids are shuffled here, never token arrays.
+   keeping only pairs whose sizes, token positions and signatures still allow
+   the threshold, and de-duplicate the candidate ids. Ids and signatures are
+   shuffled here, never token arrays. A signature holds 512 bits, one set for
+   each token; a bit that only one record has is a token that the other lacks,
+   which bounds what the two can share.
 5. Join the encoded arrays back to the distinct candidates and verify exactly.
 
-Hot tokens sort last, so they rarely reach a prefix; a token that is still
-shared by many prefixes gives a large join bucket, which adaptive skew handling
-splits across tasks. No candidate is ever dropped.
+Hot tokens sort last, so they rarely reach a prefix. The postings of a token that
+is still shared by many prefixes are dealt into blocks on both sides, and every
+block meets every other in a join key of its own. So no task gets a whole hot
+token, and no candidate is ever dropped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.sets import (
     jaccard_from_overlap,
     length_band,
     length_compatible,
+    overlap_compatible,
     position_compatible,
     prefix_length,
     round_score,
@@ -41,6 +47,12 @@ from tessera.functions.sets import (
 from tessera.operators.ranking import number_rows
 from tessera.runtime import materialize
 
+SIGNATURE_WORDS = 8
+SIGNATURE = [f"_sig{i}" for i in range(SIGNATURE_WORDS)]
+
+# Postings of one join key on one side that a task pairs with as many others.
+POSTING_BLOCK = 1024
+
 
 def token_frequency(*record_sets: DataFrame) -> DataFrame:
     """``token, n``: the number of records (over all inputs) whose set holds the token."""
@@ -90,7 +102,7 @@ def prefix_postings(
 
 
 def encode(records: DataFrame, order: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Records as ``rec, *keep, size, ids``: the sorted numbers of their known tokens.
+    """Records as ``rec, *keep, size, ids`` and signature: the sorted numbers of their known tokens.
 
     ``size`` counts all tokens. Tokens missing from ``order`` get no number;
     they can match nothing, and they count as the rarest of all (before every
@@ -100,20 +112,70 @@ def encode(records: DataFrame, order: DataFrame, keep: Sequence[str] = ()) -> Da
     ex = records.select(
         "rec", *keep, F.size("tokens").alias("size"), F.explode("tokens").alias("token")
     ).join(order.select("token", "tid"), "token")
-    return ex.groupBy("rec", *keep, "size").agg(F.array_sort(F.collect_list("tid")).alias("ids"))
+    bit = F.expr("shiftleft(1L, CAST(tid % 64 AS INT))")
+    word = F.shiftright("tid", 6) % SIGNATURE_WORDS
+    signature = [
+        F.coalesce(F.bit_or(F.when(word == i, bit)), F.lit(0).cast("long")).alias(name) for i, name in enumerate(SIGNATURE)
+    ]
+    return ex.groupBy("rec", *keep, "size").agg(F.array_sort(F.collect_list("tid")).alias("ids"), *signature)
 
 
 def encoded_postings(encoded: DataFrame, tau: float, keep: Sequence[str] = ()) -> DataFrame:
-    """Prefix postings ``rec, *keep, size, pos, tid`` of encoded records."""
+    """Prefix postings ``rec, *keep, size, pos, tid`` and signature of encoded records."""
     unseen = F.col("size") - F.size("ids")
     known_in_prefix = F.greatest(prefix_length(F.col("size"), tau) - unseen, F.lit(0))
     return encoded.select(
         "rec",
         *keep,
         "size",
+        *SIGNATURE,
         unseen.alias("_unseen"),
         F.posexplode(F.slice("ids", 1, known_in_prefix.cast("int"))).alias("_i", "tid"),
-    ).select("rec", *keep, "size", (F.col("_unseen") + F.col("_i") + 1).alias("pos"), "tid")
+    ).select("rec", *keep, "size", *SIGNATURE, (F.col("_unseen") + F.col("_i") + 1).alias("pos"), "tid")
+
+
+def _signature_compatible(tau: float) -> Column:
+    """Necessary condition for the threshold on the signatures of a pair ``_l``, ``_r``.
+
+    A token whose bit the other record lacks is not shared, and different bits are different tokens.
+    """
+    def missing(one: str, other: str) -> Column:
+        words = [F.bit_count(F.col(f"{s}{one}").bitwiseAND(F.bitwise_not(f"{s}{other}"))) for s in SIGNATURE]
+        return reduce(add, words)
+
+    shared = F.least(F.col("size_l") - missing("_l", "_r"), F.col("size_r") - missing("_r", "_l"))
+    return overlap_compatible(shared, F.col("size_l"), F.col("size_r"), tau)
+
+
+def _deal_hot_keys(l: DataFrame, r: DataFrame, on: Sequence[str], block: int) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal the rows of join keys with more than ``block`` rows on a side into a grid of blocks.
+
+    ``on`` names the key columns without their suffixes ``_l`` and ``_r``. Each row of a hot
+    key goes to one block of its own side, by a hash of its record, and meets every block of
+    the other. Returns both sides and the key columns to join on.
+    """
+    keys = [f"_hot_{c}" for c in on]
+
+    def tagged(side: DataFrame, suffix: str) -> DataFrame:
+        return side.select(*[F.col(f"{c}{suffix}").alias(k) for c, k in zip(on, keys, strict=True)], F.lit(suffix).alias("_side"))
+
+    counts = tagged(l, "_l").union(tagged(r, "_r")).groupBy(*keys)
+    counts = counts.agg(*(F.count_if(F.col("_side") == s).alias(f"_n{s}") for s in ("_l", "_r")))
+    hot = counts.where((F.greatest("_n_l", "_n_r") > block) & (F.least("_n_l", "_n_r") > 0))
+    # At most one row for every ``block`` postings; its written size decides how it is joined.
+    hot = materialize(hot.select(*keys, *[F.ceil(F.col(f"_n{s}") / block).cast("int").alias(f"_blocks{s}") for s in ("_l", "_r")]))
+    if hot.isEmpty():
+        return l, r, list(on)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        cond = reduce(and_, [side[f"{c}{own}"] == hot[f"_hot_{c}"] for c in on])
+        mine = F.pmod(F.xxhash64(f"rec{own}"), F.coalesce(F.col(f"_blocks{own}"), F.lit(1)))
+        meets = F.explode(F.sequence(F.lit(0), F.coalesce(F.col(f"_blocks{other}"), F.lit(1)) - 1))
+        return side.join(hot, cond, "left").select(
+            *side.columns, mine.cast("int").alias(f"_block{own}{own}"), meets.alias(f"_block{other}{own}")
+        )
+
+    return dealt(l, "_l", "_r"), dealt(r, "_r", "_l"), [*on, "_block_l", "_block_r"]
 
 
 def _suffixed(df: DataFrame, suffix: str, cols: Sequence[str]) -> DataFrame:
@@ -127,18 +189,21 @@ def candidate_pairs(
     group_by: Sequence[str] = (),
     carry: Sequence[str] = (),
     on: str = "tid",
+    block: int = POSTING_BLOCK,
 ) -> DataFrame:
     """Distinct ``rec_l, rec_r`` sharing a prefix token (and the group columns).
 
     With ``right_prefix`` None this is a self join and only ``rec_l < rec_r`` is
-    kept. With ``tau`` set, pairs whose sizes or token positions alone rule out
-    the threshold are dropped inside the join. ``carry`` names posting columns
-    returned with suffixes ``_l`` / ``_r``; ``on`` is the token column.
+    kept. With ``tau`` set, pairs whose sizes, token positions or signatures (where
+    the postings have them) alone rule out the threshold are dropped inside the join.
+    ``carry`` names posting columns returned with suffixes ``_l`` / ``_r``; ``on`` is the
+    token column. Keys with more than ``block`` postings on a side are joined block by block.
     """
-    cols = ["rec", "size", "pos", on, *group_by, *[c for c in carry if c not in group_by]]
+    signed = tau is not None and SIGNATURE[0] in left_prefix.columns
+    cols = ["rec", "size", "pos", on, *group_by, *[c for c in carry if c not in group_by], *(SIGNATURE if signed else [])]
     l = _suffixed(left_prefix, "_l", cols)
     r = _suffixed(right_prefix if right_prefix is not None else left_prefix, "_r", cols)
-    cond = l[f"{on}_l"] == r[f"{on}_r"]
+    keys = [on, *group_by]
     if tau is not None and tau < 1:
         # Size bands as a second join key: each left posting sits in its own
         # band and each right posting probes its band and both neighbours, so
@@ -148,14 +213,20 @@ def candidate_pairs(
             "band_r",
             F.explode(F.sequence(length_band(F.col("size_r"), tau) - 1, length_band(F.col("size_r"), tau) + 1)),
         )
-        cond = cond & (l["band_l"] == r["band_r"])
-    for g in group_by:
-        cond = cond & (l[f"{g}_l"] == r[f"{g}_r"])
+        keys.append("band")
+    l, r, keys = _deal_hot_keys(l, r, keys, block)
+    # The postings are few bytes but many pairs, so their partitions must not be merged by size.
+    parts = int(l.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    l = l.repartition(parts, *[f"{c}_l" for c in keys])
+    r = r.repartition(parts, *[f"{c}_r" for c in keys])
+    cond = reduce(and_, [l[f"{c}_l"] == r[f"{c}_r"] for c in keys])
     if right_prefix is None:
         cond = cond & (l["rec_l"] < r["rec_r"])
     if tau is not None:
         cond = cond & length_compatible(l["size_l"], r["size_r"], tau)
         cond = cond & position_compatible(l["size_l"], l["pos_l"], r["size_r"], r["pos_r"], tau)
+    if signed:
+        cond = cond & _signature_compatible(tau)
     extra = [f"{c}{s}" for c in carry for s in ("_l", "_r")]
     return l.join(r, cond).select("rec_l", "rec_r", *extra).distinct()
 
@@ -168,8 +239,8 @@ def verify_pairs(
     Returns ``rec_l, rec_r, sim`` plus every other column of each record side
     with suffix ``_l`` / ``_r``; ``sim`` is rounded to 6 places and >= tau.
     """
-    lcols = [c for c in left.columns if c not in ("ids", "size")]
-    rcols = [c for c in right.columns if c not in ("ids", "size")]
+    lcols = [c for c in left.columns if c not in ("ids", "size", *SIGNATURE)]
+    rcols = [c for c in right.columns if c not in ("ids", "size", *SIGNATURE)]
     l = left.select(
         *[F.col(c).alias(f"{c}_l") for c in lcols], F.col("size").alias("_na"), F.col("ids").alias("_ids_l")
     )
@@ -191,13 +262,14 @@ def similarity_join(
     right: DataFrame | None,
     tau: float,
     group_by: Sequence[str] = (),
+    block: int = POSTING_BLOCK,
 ) -> DataFrame:
     """All record pairs with rounded Jaccard >= ``tau``.
 
     ``left`` and ``right`` hold ``rec`` (unique key), ``tokens`` and any other
     columns, which come back suffixed ``_l`` / ``_r``. With ``right`` None the
     join is a self join over ``left`` with ``rec_l < rec_r``. ``group_by``
-    columns must be equal on both sides of a pair.
+    columns must be equal on both sides of a pair. ``block`` is as in :func:`candidate_pairs`.
     """
     # The input is read twice (token counts, then encoding): keep it cached for
     # those two passes only. Encoded records feed both the postings and the
@@ -217,7 +289,7 @@ def similarity_join(
     le = encoded[0]
     lp = encoded_postings(le, tau, group_by)
     if right is None:
-        return verify_pairs(candidate_pairs(lp, None, tau, group_by), le, le, tau)
+        return verify_pairs(candidate_pairs(lp, None, tau, group_by, block=block), le, le, tau)
     re_ = encoded[1]
     rp = encoded_postings(re_, tau, group_by)
-    return verify_pairs(candidate_pairs(lp, rp, tau, group_by), le, re_, tau)
+    return verify_pairs(candidate_pairs(lp, rp, tau, group_by, block=block), le, re_, tau)

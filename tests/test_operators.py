@@ -13,7 +13,7 @@ from tessera.functions.text import plain_decimal_6, shortest_double_text
 from tessera.operators.components import connected_components
 from tessera.operators.minhash import minhash_join
 from tessera.operators.ranking import number_rows
-from tessera.operators.setsim import similarity_join
+from tessera.operators.setsim import SIGNATURE, candidate_pairs, encode, encoded_postings, similarity_join
 from tessera.operators.shingles import shingle_overlap
 
 
@@ -85,6 +85,32 @@ def test_self_join_equals_brute_force(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("block", [1, 7])
+def test_hot_tokens_are_joined_block_by_block(spark, block):
+    # Few tokens, so every one of them is in the prefix of many records.
+    left, right = random_sets(14, 90, 12, 9), random_sets(15, 90, 12, 9)
+    l = spark.createDataFrame(left, "rec long, tokens array<string>")
+    r = spark.createDataFrame(right, "rec long, tokens array<string>")
+
+    def brute(one, other, apart):
+        pairs = ((a, b, jaccard_ref(x, y)) for a, x in one for b, y in other if x and y and (a < b or not apart))
+        return {(a, b, s) for a, b, s in pairs if s >= 0.6}
+
+    for other, want in ((r, brute(left, right, False)), (None, brute(left, left, True))):
+        got = similarity_join(l, other, 0.6, block=block).select("rec_l", "rec_r", "sim").collect()
+        assert set(map(tuple, got)) == want and len(got) == len(want)
+
+
+def test_signatures_rule_out_most_candidates(spark):
+    # Every record shares its rarest token with all others, so prefixes alone rule out nothing.
+    rows = [(k, ["rare", *(f"t{(k * 7 + j * j) % 60}" for j in range(12))]) for k in range(120)]
+    sets = spark.createDataFrame([(k, sorted(set(t))) for k, t in rows], "rec long, tokens array<string>")
+    order = spark.createDataFrame([("rare", 1), *((f"t{j}", j + 2) for j in range(60))], "token string, tid long")
+    postings = encoded_postings(encode(sets, order), 0.6).persist()
+    without = candidate_pairs(postings.drop(*SIGNATURE), None, 0.6).count()
+    assert candidate_pairs(postings, None, 0.6).count() < without / 3
+
+
 def test_join_does_not_depend_on_partitioning(spark):
     left = spark.createDataFrame(random_sets(4, 100, 30, 20), "rec long, tokens array<string>")
     right = spark.createDataFrame(random_sets(5, 100, 30, 20), "rec long, tokens array<string>")
