@@ -15,6 +15,10 @@ from tessera.runtime import materialize
 
 LINE_TABLE_COLUMNS = ("line_no", "raw_line")
 
+# A table of this many file splits, some 100 bytes each, is sent to every executor. At
+# Spark's usual split size they hold 60 TB of text; beyond that, Spark chooses the join.
+BROADCAST_SPLITS = 500_000
+
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """A line table stored as Parquet with ``line_no`` and ``raw_line`` columns."""
@@ -32,27 +36,26 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines end in LF or CRLF, which are cut off; a missing final newline is fine. ``line_no``
     counts from 0 over all files in path order, then line order within a file.
 
-    Numbering is distributed: each file split numbers its own lines (a window
-    over one split, so no group is larger than a split), and each split's offset
-    is the running total of line counts of the splits before it, computed over
-    a table with one row per split.
+    The lines are written once with ids that rise within each file split. A table with one
+    row per split holds its lowest id and the number of lines before it, and a line's number
+    follows from the two. So line texts are never sorted or shuffled.
     """
-    scan = spark.read.option("lineSep", "\n").text(path).select(
-        strip_cr("value").alias("raw_line"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_row"),
+    rows = materialize(
+        spark.read.option("lineSep", "\n").text(path).select(
+            strip_cr("value").alias("raw_line"),
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_row"),
+        )
     )
-    splits = scan.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"))
+    splits = rows.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "_file", "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    within = Window.partitionBy("_file", "_start").orderBy("_row")
-    numbered = scan.withColumn("_idx", F.row_number().over(within) - 1)
-    return numbered.join(materialize(offsets), ["_file", "_start"]).select(
-        (F.col("_offset") + F.col("_idx")).alias("line_no"), "raw_line"
+    offsets = materialize(
+        splits.select("_file", "_start", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
     )
+    if offsets.count() <= BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    return rows.join(offsets, ["_file", "_start"]).select((F.col("_row") + F.col("_shift")).alias("line_no"), "raw_line")
 
 
 def prepared(lines: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from tessera.plans.similarity import TAU, rid_pairs
 from tessera.sources.checkins import parse_checkins
 from tessera.sources.headlines import parse_headlines
 from tessera.sources.tokensets import distinct_records, parse_token_lines
-from tessera.streaming.store import AppendLog, BatchStore
+from tessera.streaming.store import AppendLog, BatchStore, MergedLog
 
 LINE_SCHEMA = "line_no long, raw_line string"
 PAIR_SCHEMA = "rid1 long, rid2 long, sim double"
@@ -62,29 +62,27 @@ def run_stream(
 # ---------------------------------------------------------------- check-ins
 
 
-def merge_checkin_counts(store: BatchStore, lines: DataFrame, batch_id: int) -> bool:
-    """Upsert one batch of check-in lines into ``user_id, loc_id, n, last_line_no``.
+def checkin_counts_store(spark: SparkSession, folder: str) -> MergedLog:
+    """The count table ``user_id, loc_id, n, last_line_no`` of a check-in stream."""
+    return MergedLog(
+        spark,
+        folder,
+        "user_id string, loc_id string, n long, last_line_no long",
+        lambda rows: rows.groupBy("user_id", "loc_id").agg(F.sum("n").alias("n"), F.max("last_line_no").alias("last_line_no")),
+    )
 
-    New pairs are inserted and existing counts increased; a batch merged before
-    changes nothing.
-    """
+
+def merge_checkin_counts(store: MergedLog, lines: DataFrame, batch_id: int) -> bool:
+    """Add one batch of check-in lines to the counts of ``store``; a batch added before changes nothing."""
     delta = parse_checkins(lines).groupBy("user_id", "loc_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("line_no").alias("last_line_no")
     )
-
-    def step(previous: DataFrame | None) -> DataFrame:
-        if previous is None:
-            return delta
-        return previous.unionByName(delta).groupBy("user_id", "loc_id").agg(
-            F.sum("n").alias("n"), F.max("last_line_no").alias("last_line_no")
-        )
-
-    return store.merge(batch_id, step)
+    return store.append(batch_id, delta)
 
 
 def checkin_counts_stream(spark: SparkSession, landing: str, state: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Merge arriving check-in lines into the count table under ``state``; return the table."""
-    counts = BatchStore(spark, f"{state}/pair_counts")
+    counts = checkin_counts_store(spark, f"{state}/pair_counts")
     run_stream(
         line_stream(spark, landing, files_per_batch),
         lambda df, batch_id: merge_checkin_counts(counts, df, batch_id),
@@ -96,32 +94,13 @@ def checkin_counts_stream(spark: SparkSession, landing: str, state: str, checkpo
 def checkin_probability_stream(
     spark: SparkSession, landing: str, state: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep pair counts as state and publish updated probabilities after every batch.
+    """Keep pair counts current under ``state`` and return the ``loc_id, user_id, prob`` table that they give.
 
-    Only users with lines in the batch have new probabilities; they are
-    recomputed from their stored counts and replace their earlier rows, while
-    every other user's rows carry over. Returns the last published
-    ``loc_id, user_id, prob`` table.
+    One more check-in changes all probabilities of its user, so these are not stored but
+    worked out from the counts when the table is read. A batch writes its own counts only.
     """
-    counts = BatchStore(spark, f"{state}/pair_counts")
-    published = BatchStore(spark, f"{state}/probabilities")
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        merge_checkin_counts(counts, df, batch_id)
-        touched = parse_checkins(df).select("user_id").distinct()
-
-        def publish(previous: DataFrame | None) -> DataFrame:
-            mine = counts.current().join(touched, "user_id", "left_semi")
-            fresh = share_of_group_total(mine, ["user_id"], "n", "prob").select("loc_id", "user_id", "prob")
-            if previous is None:
-                return fresh
-            kept = previous.join(touched, "user_id", "left_anti").select("loc_id", "user_id", "prob")
-            return kept.unionByName(fresh)
-
-        published.merge(batch_id, publish)
-
-    run_stream(line_stream(spark, landing, files_per_batch), on_batch, checkpoint)
-    return published.current()
+    counts = checkin_counts_stream(spark, landing, state, checkpoint, files_per_batch)
+    return share_of_group_total(counts, ["user_id"], "n", "prob").select("loc_id", "user_id", "prob")
 
 
 # ---------------------------------------------------------------- headlines
@@ -138,27 +117,26 @@ def top_terms_stream(
 ) -> DataFrame:
     """Keep per-year term counts and the years seen as state; publish top terms each batch.
 
+    A batch adds its own counts to the state. Only the published table, ``k`` rows a year, is
+    written whole.
+
     ``stopwords`` is the fixed ``word`` table. Weights of earlier years change
     as N and df change; the published table after the last batch equals the
     batch job over all lines.
     """
-    tf_state = BatchStore(spark, f"{state}/term_counts")
-    year_state = BatchStore(spark, f"{state}/years")
+    tf_state = MergedLog(
+        spark,
+        f"{state}/term_counts",
+        "year string, term string, tf long",
+        lambda rows: rows.groupBy("year", "term").agg(F.sum("tf").alias("tf")),
+    )
+    year_state = MergedLog(spark, f"{state}/years", "year string", lambda rows: rows.distinct())
     published = BatchStore(spark, f"{state}/top_terms")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         heads = parse_headlines(df)
-        delta_tf = term_frequency(headline_terms(heads, stopwords))
-        delta_years = heads.select("year").distinct()
-        tf_state.merge(
-            batch_id,
-            lambda prev: delta_tf
-            if prev is None
-            else prev.unionByName(delta_tf).groupBy("year", "term").agg(F.sum("tf").alias("tf")),
-        )
-        year_state.merge(
-            batch_id, lambda prev: delta_years if prev is None else prev.unionByName(delta_years).distinct()
-        )
+        tf_state.append(batch_id, term_frequency(headline_terms(heads, stopwords)).select("year", "term", "tf"))
+        year_state.append(batch_id, heads.select("year").distinct())
         published.merge(
             batch_id, lambda _: top_terms(tfidf_from_counts(tf_state.current(), year_state.current()), k)
         )

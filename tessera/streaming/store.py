@@ -1,6 +1,10 @@
-"""A keyed table kept in a folder and merged batch by batch, exactly once.
+"""Tables kept in a folder that advance batch by batch, exactly once.
 
-Layout under the store folder::
+``BatchStore`` writes a whole snapshot for each batch: for small results that change
+throughout. ``MergedLog`` appends what a batch adds and merges on reading: for state that
+grows with the input. ``AppendLog`` holds rows that are never merged.
+
+Layout of a ``BatchStore`` under its folder::
 
     versions/v000000000042/   Parquet snapshot after merging batch 42
     merged/000000000042       marker: batch 42 is merged into its snapshot
@@ -112,3 +116,62 @@ class AppendLog:
         if not done:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[self._data(b) for b in done])
+
+
+class MergedLog:
+    """Rows appended batch by batch, each batch exactly once, and combined on reading.
+
+    ``combine`` merges rows into fewer, as a sum by key does; it must not matter how often
+    and in which groups it is applied. A batch writes only its own rows, as a run of level 0.
+    When ``fan`` runs of one level stand in a row, they are combined into one run of the next
+    level. So every row is written again once a level, and reading opens at most ``fan - 1``
+    runs of each level.
+
+    A run is the folder ``runs/<first batch>-<last batch>`` and counts once it is marked in
+    ``done``. An unmarked one is written anew after a failure. A run within a wider marked one
+    is no longer read; it stays on disk.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, combine: Callable[[DataFrame], DataFrame], fan: int = 8):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.schema = schema
+        self.combine = combine
+        self.fan = fan
+
+    def runs(self) -> list[tuple[int, int, int]]:
+        """``(first batch, last batch, level)`` of the runs that hold the state, in order."""
+        fs, path, _ = _fs(self.spark, f"{self.folder}/done")
+        marked = [tuple(map(int, s.getPath().getName().split("-"))) for s in fs.listStatus(path)] if fs.exists(path) else []
+        chosen: list[tuple[int, int, int]] = []
+        for first, last, level in sorted(marked, key=lambda r: (r[0], -r[2])):
+            if not chosen or first > chosen[-1][1]:
+                chosen.append((first, last, level))
+        return chosen
+
+    def _write(self, run: tuple[int, int, int], rows: DataFrame) -> None:
+        name = "-".join(f"{n:0{_WIDTH}d}" for n in run)
+        rows.write.mode("overwrite").parquet(f"{self.folder}/runs/{name}")
+        fs, path, _ = _fs(self.spark, f"{self.folder}/done/{name}")
+        fs.create(path, True).close()
+
+    def _read(self, runs: list[tuple[int, int, int]]) -> DataFrame:
+        folders = [f"{self.folder}/runs/" + "-".join(f"{n:0{_WIDTH}d}" for n in run) for run in runs]
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def append(self, batch_id: int, rows: DataFrame) -> bool:
+        """Add the rows of a batch; returns False, changing nothing, when it was added before."""
+        if any(first <= batch_id <= last for first, last, _ in self.runs()):
+            return False
+        self._write((batch_id, batch_id, 0), rows)
+        while True:
+            runs = self.runs()
+            tail = runs[-self.fan :]
+            if len(tail) < self.fan or len({level for _, _, level in tail}) > 1:
+                return True
+            self._write((tail[0][0], tail[-1][1], tail[0][2] + 1), self.combine(self._read(tail)))
+
+    def current(self) -> DataFrame:
+        """All rows, combined; without any batch, none."""
+        runs = self.runs()
+        return self.combine(self._read(runs)) if runs else self.spark.createDataFrame([], self.schema)

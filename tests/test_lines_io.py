@@ -28,6 +28,23 @@ def test_read_text_lines_numbers_over_files(spark):
     )
 
 
+def test_numbering_many_splits_does_not_shuffle_texts(spark):
+    folder = tempfile.mkdtemp(prefix="tessera-splits-")
+    lines = [f"{'long ' * (k % 9)}line {k}" for k in range(3000)]
+    for part in range(3):
+        with open(os.path.join(folder, f"p{part}.txt"), "w") as f:
+            f.write("\n".join(lines[part * 1000 : part * 1000 + 1000]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        numbered = read_text_lines(spark, folder)
+        got = {r.line_no: r.raw_line for r in numbered.collect()}
+        assert "hashpartitioning" not in _plan_text(numbered)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == dict(enumerate(lines))
+
+
 def test_roundtrip_keeps_every_line(spark):
     # Made-up raw lines with CR endings, blank lines in the middle and at the end.
     raw = ["a,b", "c\r", "", "d\r\r", "\r", "e e", "", "f\r", "g", "", "h", ""]

@@ -9,17 +9,22 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import checkins as C
 from tessera.plans import similarity as S
+from tessera.plans.headlines import headline_terms, term_frequency, tfidf_from_counts, top_terms
 from tessera.sources.checkins import parse_checkins
+from tessera.sources.headlines import parse_headlines
 from tessera.sources.tokensets import distinct_records, parse_token_lines
 from tessera.streaming import (
-    BatchStore,
+    MergedLog,
+    checkin_counts_store,
     checkin_counts_stream,
     checkin_probability_stream,
     merge_checkin_counts,
     set_similarity_stream,
+    top_terms_stream,
 )
 
 # Made-up check-in lines, odd ones included; repeats of a line all count.
@@ -65,7 +70,7 @@ def test_probability_stream_survives_restart(spark):
 
 def test_upsert_ignores_a_replayed_batch(spark):
     root = tempfile.mkdtemp(prefix="tessera-upsert-")
-    store = BatchStore(spark, f"{root}/counts")
+    store = checkin_counts_store(spark, f"{root}/counts")
     lines = spark.createDataFrame(list(enumerate(CHECKINS)), "line_no long, raw_line string")
     first, second = lines.where("line_no < 7"), lines.where("line_no >= 7")
     assert merge_checkin_counts(store, first, 0)
@@ -84,6 +89,43 @@ def test_upsert_ignores_a_replayed_batch(spark):
     }
 
 
+def test_merged_log_writes_each_batch_and_few_runs(spark):
+    root = tempfile.mkdtemp(prefix="tessera-merged-")
+
+    def store():
+        return MergedLog(spark, root, "k long, n long", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), fan=3)
+
+    assert store().current().count() == 0
+    for batch in range(14):
+        assert store().append(batch, spark.createDataFrame([(0, 1), (batch % 4, 10)], "k long, n long"))
+        assert not store().append(batch // 2, spark.createDataFrame([(0, 1000)], "k long, n long"))
+    want = Counter({0: 14})
+    for batch in range(14):
+        want[batch % 4] += 10
+    assert {r.k: r.n for r in store().current().collect()} == want
+    # 14 batches are 9 + 3 + 1 + 1.
+    assert store().runs() == [(0, 8, 2), (9, 11, 1), (12, 12, 0), (13, 13, 0)]
+    # A run that was written but not marked, as by a job that died, does not count.
+    pq.write_table(pa.table({"k": [0], "n": [1000]}), os.path.join(root, "runs", "stray.parquet"))
+    assert {r.k: r.n for r in store().current().collect()} == want
+
+
+def test_top_terms_stream_survives_restart(spark):
+    # Made-up headlines.
+    lines = ["20200101,harbour opens new pier", "20210101,old pier closes", "20210203,new mill opens", "20200405,harbour festival", "bad"]
+    root = tempfile.mkdtemp(prefix="tessera-terms-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    stop = spark.createDataFrame([("new",)], "word string")
+    for part in (slice(0, 2), slice(2, 5)):
+        land(spark, landing, lines[part], part.start, f"f{part.start}")
+        got = top_terms_stream(spark, landing, stop, f"{root}/state", f"{root}/ck", 2)
+    heads = parse_headlines(spark.createDataFrame(list(enumerate(lines)), "line_no long, raw_line string"))
+    counts = term_frequency(headline_terms(heads, stop))
+    want = top_terms(tfidf_from_counts(counts, heads.select("year").distinct()), 2)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(got.columns).collect()))
+
+
 def test_counts_stream_equals_batch(spark):
     root = tempfile.mkdtemp(prefix="tessera-counts-")
     landing = os.path.join(root, "landing")
