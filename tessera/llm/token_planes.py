@@ -4,9 +4,9 @@ Format: a Parquet table of chunks. A chunk holds the ids of whole consecutive
 documents, cut into blocks of 65,536 ids. Each block of little-endian 32-bit ids
 is transposed into four planes, of all first bytes, all second bytes and so on,
 and each plane is compressed with zstandard. The other columns are the index:
-``shard`` and ``chunk`` give the order, ``doc_ids`` and ``lengths`` the documents.
-Shards follow doc_id, so the table in order is one long sequence of ids. Spark's
-writer commits whole files, so a lost executor leaves none half written.
+``shard`` and ``chunk`` give the order, ``first`` the number of ids before the chunk in its
+shard, ``doc_ids`` and ``lengths`` the documents. The table in order is one long sequence of
+ids. Spark's writer commits whole files, so a lost executor leaves none half written.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ _KINDS[:128] = [_LETTER if chr(b).isalpha() else _SIGN for b in range(128)]
 _KINDS[ord("'")] = _EITHER
 _KINDS[list(SEPARATORS)] = _SPACE
 
-_CHUNKS = "shard int, chunk int, doc_ids array<long>, lengths array<long>, planes array<binary>"
+_CHUNKS = "shard int, chunk int, first long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
 
 class TextIds:
@@ -157,11 +157,13 @@ def from_planes(planes: list[bytes]) -> bytes:
     return b"".join(blocks)
 
 
-def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
+def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, by_id: bool = True) -> None:
     """Encode every text of ``docs`` (doc_id, text), append ``end_id`` and write the table at ``path``.
 
-    Null and empty texts hold the end id alone. Rows without doc_id come first;
-    rows with equal doc_id follow each other in the order of their texts.
+    Documents are put in the order of doc_id: rows without one come first, and rows with
+    equal doc_id follow each other in the order of their texts. With ``by_id`` false they stay
+    in the order of ``docs``, as for a table that was shuffled. Null and empty texts hold the
+    end id alone.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -172,12 +174,13 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
         shard, chunk = TaskContext.get().partitionId(), 0
         doc_ids: list = []
         parts: list[bytes] = []
-        held = 0
+        held = first = 0
 
         def close() -> pa.RecordBatch:
             row = {
                 "shard": shard,
                 "chunk": chunk,
+                "first": first,
                 "doc_ids": doc_ids,
                 "lengths": [len(p) // 4 for p in parts],
                 "planes": to_planes(b"".join(parts)),
@@ -191,18 +194,14 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
                 held += len(found) // 4 + 1
                 if held >= CHUNK_IDS:
                     yield close()
-                    doc_ids, parts, held, chunk = [], [], 0, chunk + 1
+                    doc_ids, parts, held, chunk, first = [], [], 0, chunk + 1, first + held
         if parts:
             yield close()
 
-    (
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(encode, _CHUNKS)
-        .write.option("compression", "none")
-        .parquet(path)
-    )
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    if by_id:
+        rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    rows.mapInArrow(encode, _CHUNKS).write.option("compression", "none").parquet(path)
 
 
 def _chunk_schema() -> pa.Schema:
@@ -210,6 +209,7 @@ def _chunk_schema() -> pa.Schema:
         [
             ("shard", pa.int32()),
             ("chunk", pa.int32()),
+            ("first", pa.int64()),
             ("doc_ids", pa.list_(pa.int64())),
             ("lengths", pa.list_(pa.int64())),
             ("planes", pa.list_(pa.binary())),
@@ -220,15 +220,10 @@ def _chunk_schema() -> pa.Schema:
 def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, ids`` of every document: ``start`` ids precede it, ``ids`` are little-endian 32-bit integers."""
     chunks = spark.read.schema(_CHUNKS).parquet(path)
-    sizes = chunks.select("shard", "chunk", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
-    # One row a shard, then one a chunk: a running total over shards, and one within each.
-    before_shard = sizes.groupBy("shard").agg(F.sum("n").alias("n")).select(
-        "shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before_shard")
-    )
-    before = (
-        sizes.withColumn("before", F.sum("n").over(Window.partitionBy("shard").orderBy("chunk")) - F.col("n"))
-        .join(before_shard, "shard")
-        .select("shard", "chunk", (F.col("before") + F.col("before_shard")).alias("first"))
+    sizes = chunks.select("shard", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
+    # One row a shard, of which there are no more than tasks that wrote the table.
+    before = sizes.groupBy("shard").agg(F.sum("n").alias("n")).select(
+        "shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before")
     )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,28 +232,26 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
                 ids = from_planes(batch.column("planes")[row].as_py())
                 lengths = np.array(batch.column("lengths")[row].as_py(), np.int64)
                 ends = np.cumsum(lengths)
+                first = batch.column("first")[row].as_py()
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("shard")[row : row + 1].take(pa.array(np.zeros(len(lengths), np.int32))),
-                        batch.column("chunk")[row : row + 1].take(pa.array(np.zeros(len(lengths), np.int32))),
                         pa.array(batch.column("doc_ids")[row].as_py(), pa.int64()),
-                        pa.array(ends - lengths),
+                        pa.array(first + ends - lengths),
                         pa.array([ids[4 * (e - n) : 4 * e] for e, n in zip(ends, lengths, strict=True)], pa.binary()),
                     ],
-                    names=["shard", "chunk", "doc_id", "within", "ids"],
+                    names=["shard", "doc_id", "within", "ids"],
                 )
 
-    found = chunks.select("shard", "chunk", "doc_ids", "lengths", "planes").mapInArrow(
-        decode, "shard int, chunk int, doc_id long, within long, ids binary"
-    )
-    return found.join(F.broadcast(before), ["shard", "chunk"]).select(
-        "doc_id", (F.col("first") + F.col("within")).alias("start"), "ids"
+    found = chunks.select("shard", "first", "doc_ids", "lengths", "planes").mapInArrow(
+        decode, "shard int, doc_id long, within long, ids binary"
     )
+    return found.join(F.broadcast(before), "shard").select("doc_id", (F.col("before") + F.col("within")).alias("start"), "ids")
 
 
-def token_id_summary(docs: DataFrame, tokenizer_file: str, path: str) -> DataFrame:
+def token_id_summary(docs: DataFrame, tokenizer_file: str, path: str, by_id: bool = True) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` of every document, read back from the table written at ``path``."""
-    write_token_ids(docs, path, tokenizer_file)
+    write_token_ids(docs, path, tokenizer_file, by_id=by_id)
     return read_token_ids(docs.sparkSession, path).select(
         "doc_id",
         "start",
@@ -278,5 +271,5 @@ def run_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of ``docs``, written and read back."""
-    return token_id_summary(docs, *_default_places(spark))
+    """Token ids of ``docs``, written in the order that they come in, and read back."""
+    return token_id_summary(docs, *_default_places(spark), by_id=False)
