@@ -7,7 +7,8 @@ their threshold, a share of what the item itself would score. Weights are divide
 that threshold, so a block in which a passage's greatest weights do not add up to 1
 is passed over at once; in the others, block-max WAND skips items that cannot reach 1. Retrieved
 items are then verified on the document: most of the item's five-word shingles must
-occur, in its question as well as in its answer.
+occur, in its question as well as in its answer. The words of a shorter item may stand
+anywhere by chance, so such an item counts only in a document that is little else.
 
 The index goes to every task, so it holds a bounded number of items; a larger item
 table is searched one such part after another.
@@ -39,6 +40,8 @@ SHINGLE_WORDS = 5
 # Least share of shingles found: in the whole item, and in question and answer each.
 ITEM_OVERLAP = 0.8
 PART_OVERLAP = 0.5
+# Share of a document that an item of fewer words than a shingle must make up.
+SHORT_SHARE = 0.5
 # The last share of an item's words is taken as its answer.
 ANSWER_SHARE = 0.25
 K1, B = 1.2, 0.75
@@ -152,6 +155,8 @@ def find_items(index: Index, hashes: np.ndarray) -> Iterator[tuple[int, float, f
     sets: dict[int, np.ndarray] = {}
     for item, score in sorted(_retrieved(index, hashes).items()):
         size, wanted = index.sizes[item], index.shingles[item]
+        if size < SHINGLE_WORDS and size < SHORT_SHARE * len(hashes):
+            continue
         if size not in sets:
             sets[size] = np.unique(shingle_at(hashes, size))
         there = np.isin(wanted, sets[size])

@@ -194,6 +194,17 @@ def test_ids_of_odd_texts_equal_the_tokenizer():
         assert list(encoder.encode(pa.array(column))) == want
 
 
+def test_shuffled_documents_keep_their_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_planes, "CHUNK_IDS", 50)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], token_planes.TOKENIZER_FILE)
+    order = np.random.default_rng(2).permutation(300).tolist()
+    frame = spark.createDataFrame([(k, f"text {k} " * (k % 7)) for k in order], "doc_id long, text string").coalesce(3)
+    token_planes.write_token_ids(frame, str(tmp_path / "ids"), file, by_id=False)
+    got = token_planes.read_token_ids(spark, str(tmp_path / "ids")).orderBy("start").collect()
+    assert [r["doc_id"] for r in got] == [r["doc_id"] for r in frame.collect()]
+    assert [r["start"] for r in got] == np.cumsum([0, *(len(r["ids"]) // 4 for r in got[:-1])]).tolist()
+
+
 def test_planes_of_several_blocks():
     ids = np.arange(200_000, dtype="<u4").tobytes()
     assert token_planes.from_planes(token_planes.to_planes(ids)) == ids
@@ -340,11 +351,12 @@ def test_personal_data_in_other_forms():
 def test_leaked_items_are_found(spark, docs, empty):
     items = [(k, " ".join(numbered(10_000 + 50 * k, 12 + 15 * k))) for k in range(8)] + [(90, None), (None, "a b"), (91, "solo")]
     texts = [(k, " ".join(numbered(70_000, 100 * k) + items[k][1].upper().split() + numbered(80_000, 40))) for k in range(8)]
-    texts += [(20, " ".join(numbered(80_000, 400))), (21, None), (22, ""), (23, "the solo part"), (24, items[5][1][:200])]
+    texts += [(20, " ".join(numbered(80_000, 400))), (21, None), (22, ""), (23, "the solo part"), (25, "solo"), (26, "Solo act"), (24, items[5][1][:200])]
     frame = spark.createDataFrame(texts, "doc_id long, text string")
     listed = spark.createDataFrame(items, "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_contamination(frame, listed).collect()}
-    assert found == {(k, k) for k in range(8)} | {(23, 91)}
+    # An item of one word says nothing about a longer text.
+    assert found == {(k, k) for k in range(8)} | {(25, 91), (26, 91)}
     assert decontamination.find_contamination(frame, listed.limit(0)).count() == 0
     assert decontamination.find_contamination(empty, listed).count() == 0
 
