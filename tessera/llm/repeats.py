@@ -29,6 +29,9 @@ from tessera.runtime import materialize
 WINDOW_WORDS = 50
 PREFIX_WORDS = 10
 
+# A window with more than one in so many of all rows is hot; there are at most as many hot ones.
+HOT_WINDOWS = 10_000
+
 _EMPTY = hashlib.sha256(b"").hexdigest()
 _SUMMARY = "doc_id long, own long, text_key long, n_words long, kept_sha256 string, prefixes array<long>"
 
@@ -134,6 +137,23 @@ def _without_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
+def _repeated_windows(windows: DataFrame, hot_windows: int = HOT_WINDOWS) -> DataFrame:
+    """The rows of ``windows`` (window, doc_id, own, at) whose window also begins in a smaller doc_id.
+
+    Rows of hot windows stay where they are and meet their nodes, a bounded number, by
+    broadcast. The others are joined by window, so no task gets more than a small share.
+    """
+    nodes = materialize(
+        windows.groupBy("window")
+        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n"))
+        .where("low < high")
+        .select("window", "low", (F.col("n") * hot_windows > windows.count()).alias("hot"))
+    )
+    hot = F.broadcast(nodes.where("hot").select("window", "low"))
+    cold = windows.join(hot.select("window"), "window", "left_anti").join(nodes.where("not hot"), "window").drop("hot")
+    return windows.join(hot, "window").unionByName(cold).where(F.col("doc_id") > F.col("low"))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_sha256`` for every row of ``docs`` (doc_id, text).
 
@@ -159,11 +179,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     followed = suffixes.join(shared.select("prefix"), "prefix").groupBy("doc_id").agg(F.collect_set("prefix").alias("shared"))
     candidates = materialize(texts.where("text is not null").join(followed, "doc_id"))
     windows = materialize(candidates.mapInArrow(_shared_windows, "window long, doc_id long, own long, at int"))
-    nodes = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    repeated = (
-        windows.join(nodes, "window").where(F.col("doc_id") > F.col("low"))
-        .groupBy("doc_id", "own").agg(F.collect_set("at").alias("windows"))
-    )
+    repeated = _repeated_windows(windows).groupBy("doc_id", "own").agg(F.collect_set("at").alias("windows"))
     left = (
         candidates.select("doc_id", "own", "text").join(repeated, ["doc_id", "own"])
         .mapInArrow(_without_windows, "doc_id long, own long, n_removed long, left_sha256 string, left_text string")

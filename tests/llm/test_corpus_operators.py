@@ -132,6 +132,16 @@ def test_repeated_passages_equal_brute_force(spark, docs, data_root):
             assert got[doc_id] == (len(own), sum(gone), hashlib.sha256(left.encode()).hexdigest())
 
 
+@pytest.mark.parametrize("hot_windows", [1, 20, 10_000])
+def test_hot_windows_are_judged_like_others(spark, hot_windows):
+    random = np.random.default_rng(4)
+    rows = [(int(min(w, 9)), int(d), int(d), k) for k, (w, d) in enumerate(zip(random.geometric(0.2, 400), random.integers(60, size=400), strict=True))]
+    low = {w: min(d for x, d, _, _ in rows if x == w) for w, *_ in rows}
+    windows = spark.createDataFrame(rows, "window long, doc_id long, own long, at int")
+    got = repeats._repeated_windows(windows, hot_windows).select("window", "doc_id", "own", "at").collect()
+    assert sorted(map(tuple, got)) == sorted(r for r in rows if r[1] > low[r[0]])
+
+
 def test_suffix_tree_scores(spark, docs, data_root):
     for frame in (docs, table(spark, data_root)):
         held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
