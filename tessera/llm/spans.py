@@ -26,10 +26,6 @@ def span_text(spans: Sequence[Span], kinds: Sequence[str]) -> str:
     return ",".join(f"{s.kind}:{s.start}:{s.end}" for s in ordered)
 
 
-def overlaps(span: Span, others: Sequence[Span]) -> bool:
-    return any(span.start < other.end and other.start < span.end for other in others)
-
-
 def scan_spans(
     docs: DataFrame,
     find: Callable[[str], tuple[list[Span], list[Span]]],

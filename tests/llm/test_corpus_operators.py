@@ -295,6 +295,63 @@ def test_secrets_of_typed_and_subscript_targets():
     assert secrets.find_secrets(f'title: str = "{value}"\nrow["name"] = "{value}"') == ([], [])
 
 
+def secret_literals(text):
+    return [text[s.start : s.end] for s in secrets.assigned_secrets(text)]
+
+
+def test_secrets_in_strings_of_every_form():
+    # Made-up credentials.
+    for text, want in {
+        r'client_secret = "xK93\"kfj2kQ-77"': [r'xK93\"kfj2kQ-77'],
+        'db_password = "xK93-k" + "fj2kQ-77"': ["xK93-k", "fj2kQ-77"],
+        'db_password = ("xK93-k"  # first half\n    "fj2kQ-77")': ["xK93-k", "fj2kQ-77"],
+        'db_password = "xK93-k" \\\n    "fj2kQ-77"': ["xK93-k", "fj2kQ-77"],
+        'private_key = """xK93-k\\nfj2kQ"""': ["xK93-k\\nfj2kQ"],
+        "auth_token = b'xK93-kfj2kQ-77'; x = 1": ["xK93-kfj2kQ-77"],
+        "it's said that client_secret = 'xK93-kfj2kQ'": ["xK93-kfj2kQ"],
+        '# client_secret = "xK93-kfj2kQ"': ["xK93-kfj2kQ"],
+        'half = "xK93-k"\nclient_secret = half + "fj2kQ-77"': ["xK93-k", "fj2kQ-77"],
+        'title = "xK93-kfj2kQ" + "more"': [],
+        'client_secret = ("': [],
+    }.items():
+        assert secret_literals(text) == want, text
+
+
+def test_names_are_known_in_their_block_only():
+    # Made-up credentials.
+    inner = 'def one():\n    seed = "xK93-kfj2kQ"\n{}\n    client_secret = seed\n'
+    assert secret_literals(inner.format("    if seed:")) == ["xK93-kfj2kQ"]
+    assert secret_literals(inner.format("def two():")) == []
+    assert secret_literals('seed = "xK93-kfj2kQ"\ndef two():\n    client_secret = seed\n') == ["xK93-kfj2kQ"]
+    assert secret_literals('# seed = "xK93-kfj2kQ"\nclient_secret = seed\n') == []
+
+
+def test_secrets_of_very_long_texts():
+    # Made-up lines, far longer than any document should be.
+    start = time.time()
+    for text in ("a = b\n" * 100_000, "x" * 1_000_000 + "=1", "a: " * 200_000, '"""' * 100_001, "a = (" * 100_000, "k='" * 100_000, "a=b+" * 100_000):
+        secrets.find_secrets(text)
+    assert time.time() - start < 60
+
+
+def brute_secrets(text):
+    patterns = {
+        "assign": r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "access": r"()(AKIA[A-Z0-9]+)",
+        "hex": r"()([0-9a-f]+)",
+    }
+    least = {"assign": 6, "access": 20, "hex": 24}
+    return sorted((k, *m.span()) for k, p in patterns.items() for m in re.finditer(p, text) if len(m[2]) >= least[k])
+
+
+def test_base_secrets_equal_brute_force(spark, data_root):
+    random = np.random.default_rng(12)
+    signs = ["password", "Passwd", "SECRET", "token", "api_key", "ApiKey", "\u017fecret", "=", ":", " ", '"', "'", "AKIA", "ABCDEFGHIJ", "0123456789ab", "x-", "\n", "é"]
+    texts = ["".join(random.choice(signs, random.integers(16))) for _ in range(20_000)]
+    for text in texts + [r["text"] or "" for r in table(spark, data_root).collect()]:
+        assert sorted(map(tuple, secrets.base_secrets(text))) == brute_secrets(text)
+
+
 def made_up_potentials():
     # Made-up contact data.
     return personal_data.potentials_of(personal_data.count_labels(iter(["Ask b.lee91@mail.example.com or +1 (555) 555-0199."] * 20)))
