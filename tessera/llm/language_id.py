@@ -12,6 +12,7 @@ block, which adds the same to every language.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,10 +34,12 @@ HOLD_OUT = (4, 2)
 
 # Character classes: a skipped character, a space, a letter that no sample has, then the known letters.
 _SKIP, _SPACE, _OTHER, _KNOWN = 0, 1, 2, 3
+# If the samples have more letters than there are classes left, the rarest share this many.
+SHARED_CLASSES = 64
 
 
 class Model(NamedTuple):
-    """``table[state, class]`` is twice the next state, plus one if a phrase ends before this character."""
+    """``table[state, class]`` is twice the next state, plus one if a phrase begins with this character."""
 
     languages: list[str]
     roots: np.ndarray
@@ -75,14 +78,25 @@ def _suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
 
 
 def _letter_classes(samples: dict[str, str]) -> np.ndarray:
-    """Class of every code point, learned from the letters of the samples."""
+    """Class of every code point, learned from the letters of the samples.
+
+    Scripts of thousands of letters have more than there are classes. Then the most frequent
+    letters have their own, and the others are dealt over shared ones, so that each still
+    narrows down what it can be, and two in a row do so twice.
+    """
     classes = np.full(0x110000, _OTHER, np.uint8)
     classes[:128] = _SPACE
-    letters = sorted({c for text in samples.values() for c in text.lower() if c.isalpha()})[: 255 - _KNOWN]
-    for k, letter in enumerate(letters, _KNOWN):
-        classes[ord(letter)] = k
+    counts = Counter(c for text in samples.values() for c in text.lower() if c.isalpha())
+    own, shared = 256 - _KNOWN, []
+    if len(counts) > own:
+        own -= SHARED_CLASSES
+        shared = sorted(counts, key=lambda c: (-counts[c], c))[own:]
+    class_of = {c: _KNOWN + own + k % SHARED_CLASSES for k, c in enumerate(sorted(shared))}
+    class_of |= {c: k for k, c in enumerate(sorted(counts.keys() - class_of.keys()), _KNOWN)}
+    for letter, found in class_of.items():
+        classes[ord(letter)] = found
         if len(letter.upper()) == 1:
-            classes[ord(letter.upper())] = k
+            classes[ord(letter.upper())] = found
     return classes
 
 
@@ -106,7 +120,8 @@ def build_model(samples: dict[str, str]) -> Model:
         for code, state in steps[0].items():
             root[code] = (first + state) * 2 + 1
         table = np.tile(root, (len(steps), 1))
-        for state, step in enumerate(steps):
+        # At the root every letter begins a phrase; a letter that the sample lacks is a phrase alone.
+        for state, step in enumerate(steps[1:], 1):
             for code, target in step.items():
                 table[state, code] = (first + target) * 2
         table[:, _SKIP] = (first + np.arange(len(steps))) * 2
@@ -156,7 +171,7 @@ def _phrases(model: Model, found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     block_text = np.repeat(np.arange(len(lengths)), blocks)
     for k, root in enumerate(model.roots):
         state = np.full(len(grid), root, np.int32)
-        count = np.ones(len(grid), np.int32)
+        count = np.zeros(len(grid), np.int32)
         for column in steps:
             move = flat.take(state * width + column)
             count += move & 1

@@ -295,6 +295,41 @@ def test_secrets_of_typed_and_subscript_targets():
     assert secrets.find_secrets(f'title: str = "{value}"\nrow["name"] = "{value}"') == ([], [])
 
 
+def test_languages_of_many_letters_are_told_apart():
+    # Made-up languages: each draws its words from its own list, written in thousands of common letters.
+    random = np.random.default_rng(6)
+    words = {lang: ["".join(map(chr, random.integers(0x4E00, 0x5A00, 3))) for _ in range(900)] for lang in ("aa", "bb", "cc")}
+    samples = {lang: " ".join(random.choice(own, 4000)) for lang, own in words.items()}
+    assert len(set("".join(samples.values()))) > 2000
+    model = language_id.build_model(samples)
+    texts = [(lang, " ".join(random.choice(own, 12))) for lang, own in words.items() for _ in range(40)]
+    names, _ = language_id.identify(model, pa.array([t for _, t in texts]))
+    assert names == [lang for lang, _ in texts]
+
+
+def brute_phrases(sample, text):
+    """Greedy longest matches, found by searching the sample for every one."""
+    phrases, at = 0, 0
+    while at < len(text):
+        size = 1
+        while at + size < len(text) and text[at : at + size + 1] in sample:
+            size += 1
+        phrases, at = phrases + 1, at + size
+    return phrases
+
+
+def test_phrases_equal_brute_force():
+    random = np.random.default_rng(8)
+    samples = {lang: "".join(random.choice([*letters], 400)) for lang, letters in (("aa", "abcd "), ("bb", "abce "))}
+    samples = {lang: " ".join(text.split()) for lang, text in samples.items()}
+    model = language_id.build_model(samples)
+    texts = [" ".join("".join(random.choice([*"abcde "], 60)).split()) for _ in range(200)]
+    names, _ = language_id.identify(model, pa.array(texts))
+    for text, name in zip(texts, names, strict=True):
+        needed = {lang: brute_phrases(sample, text) for lang, sample in samples.items()}
+        assert needed[name] == min(needed.values())
+
+
 def secret_literals(text):
     return [text[s.start : s.end] for s in secrets.assigned_secrets(text)]
 
@@ -441,6 +476,19 @@ def test_odd_and_empty_tables_pass_every_operator(spark, docs, empty, tmp_path):
         assert token_planes.token_id_summary(frame, file, str(tmp_path / str(n))).count() == n
 
 
+def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, empty, data_root):
+    import corpus_pipeline
+
+    for frame in (docs, empty):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            left = stage(spark, frame, f"{data_root}/sf0.001")
+            assert left.columns == frame.columns, name
+            # Mixing may repeat a row; no stage makes up new ones.
+            assert set(left.select("doc_id", "text").collect()) <= set(frame.select("doc_id", "text").collect()), name
+        last = corpus_pipeline.STAGES[-1][1](spark, frame, f"{data_root}/sf0.001")
+        assert last.count() == frame.count()
+
+
 def test_pipeline_keeps_clean_documents_and_ends_in_token_ids(spark, data_root):
     import corpus_pipeline
 
