@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # A Python worker forgets the ids of words when it knows more than so many. Words of
 # more characters than these are not remembered.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
 KNOWN_WORD_SIZE = 64
 # Results leave a task in batches of at most so many texts.
 BATCH_TEXTS = 1_000
