@@ -1,15 +1,17 @@
 """Score texts with a probabilistic suffix tree over words.
 
-A state of the tree is a context of up to two preceding words. A context is kept if
-it is frequent enough and the words after it are distributed differently enough from
-those after its own suffix. A word is scored in the longest kept context that ends
+A state of the tree is a context of one or more preceding words. It is kept if the
+words seen after it speak clearly enough for a distribution of its own, other than
+that of its longest suffix. A word is scored in the longest kept context that ends
 before it. Counts are discounted, and what that frees falls to the shorter context
 and at last to add-one word frequencies, so each state's distribution adds up to 1.
 
-Contexts and their next words are those with at least a fixed share of all tokens.
-There are at most as many as the share allows, whatever the size of the corpus, so
-the tree can go to every task. Every other word is looked up in the full table of
-word counts by a join.
+The tree is a Spark table that grows with the corpus: every sequence of words seen
+twice or more may hold a state, however large the corpus is. Each sequence has one
+weight, the sum of what its last word gains by the context before it and of what the
+context that it is itself leaves to others. A text's score is then the sum of the
+weights of all its sequences, which is a join and a sum. The most frequent sequences,
+of which there can only be so many, go to every task instead, so the join has no hot keys.
 """
 
 from __future__ import annotations
@@ -23,217 +25,210 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import word_runs
+from tessera.llm.words import shingle_at, within_texts, word_runs
 from tessera.runtime import materialize
 
-# Least share of all tokens: for a word whose count goes to every task, for a word
-# of a context, for a context, and for a word after its context.
-WORD_SHARE = 2e-6
-SYMBOL_SHARE = 1e-4
-CONTEXT_SHARE = 2e-5
-PAIR_SHARE = 2e-6
-MIN_DIVERGENCE = 0.01
+# Words of the longest context.
+CONTEXT_WORDS = 3
+# A context is kept if its counts are this much likelier, in nats, by its own distribution.
+MIN_EVIDENCE = 4.0
 DISCOUNT = 0.5
 HOLD_OUT = (7, 2)
+# Least share of all tokens of a sequence that goes to every task: at most 1 / share for each length.
+HOT_SHARE = 4e-6
+# Bits of the filter that tells tasks which sequences cannot be in a table; it only saves work.
+FILTER_BITS = 1 << 28
 
 # Tokens that a task counts at once.
-COUNT_TOKENS = 1 << 22
-_BITS = 14
+COUNT_TOKENS = 1 << 21
+_BUCKET_BITS = 1 << 15
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
-class Tree(NamedTuple):
-    """Arrays sorted by their keys. Contexts are two symbols of 14 bits, the nearer one last; 0 is any other word."""
+class Model(NamedTuple):
+    """``entries`` has a row for each known word and weighted sequence: ``gram, is_word, n, weight``."""
 
-    words: np.ndarray
-    word_counts: np.ndarray
-    symbols: np.ndarray
-    states: np.ndarray
-    fallback: np.ndarray
-    pairs: np.ndarray
-    pair_logs: np.ndarray
+    entries: DataFrame
     n_tokens: int
     n_distinct: int
 
-    def base_log(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 1) / (self.n_tokens + self.n_distinct + 1))
 
+class Filter(NamedTuple):
+    """A set of hashes, as one bit for each; others may seem to be in it, members always do."""
 
-def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted value stands in sorted ``keys``, and whether it does."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+    bits: np.ndarray
 
+    def may_hold(self, grams: np.ndarray) -> np.ndarray:
+        slots = grams & np.uint64(FILTER_BITS - 1)
+        return (self.bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
-def _token_runs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """``(first row, end row, token hashes, starts)``: the words of each text and one end token."""
-    for first, end, (hashes, starts) in word_runs(column, lower=True):
-        yield first, end, np.insert(hashes, starts[1:], _END), starts + np.arange(len(starts))
 
+class Hot(NamedTuple):
+    """Frequent sequences in the order of their hashes, with what each adds to the results of a text."""
 
-def _counted(values: list[np.ndarray], name: str) -> pa.RecordBatch:
-    found, counts = np.unique(np.concatenate(values), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=[name, "n"])
+    grams: np.ndarray
+    is_word: np.ndarray
+    base: np.ndarray
+    score: np.ndarray
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for batch in batches:
-        for _, _, tokens, _ in _token_runs(batch.column("text")):
-            held.append(tokens)
-            size += len(tokens)
-            if size >= COUNT_TOKENS:
-                yield _counted(held, "word")
-                held, size = [], 0
-    if size:
-        yield _counted(held, "word")
+def _token_runs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """``(first row, end row, token hashes, starts)``: the words of each text and one end token."""
+    for first, end, (hashes, starts) in word_runs(column, lower=True):
+        yield first, end, np.insert(hashes, starts[1:], _END), starts + np.arange(len(starts))
 
 
-def _contexts(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One and two symbols before each token; before a text stands the end of another."""
-    end = symbols[-1] if len(symbols) else 0
-    near = np.concatenate(([end], symbols[:-1]))
-    far = np.concatenate(([0], near[:-1]))
-    far[starts[:-1]] = 0
-    both = np.where((near > 0) & (far > 0), (far << _BITS) | near, 0)
-    return near, both
+def _filter(grams: DataFrame) -> Filter:
+    """The filter of column ``gram``, put together bucket by bucket; its size is fixed."""
+    slots = grams.select(F.col("gram").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot"))
+    buckets = (
+        slots.select(F.shiftright("slot", 15).alias("bucket"), (F.col("slot") % _BUCKET_BITS).alias("place"))
+        .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("bits"))
+    )
+    bits = np.zeros((FILTER_BITS // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
+    for row in buckets.toLocalIterator():
+        bits[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+    return Filter(bits.ravel())
 
 
-def _symbols_of(tree: Tree, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    at, known = _lookup(tree.words, tokens)
-    return at, known, np.where(known, tree.symbols[at] if len(tree.symbols) else 0, 0)
+def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
+    grams, context, suffix = np.concatenate(held, axis=1)
+    found, at, counts = np.unique(grams, return_index=True, return_counts=True)
+    columns = [found.view(np.int64), context[at].view(np.int64), suffix[at].view(np.int64), counts]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "context", "suffix", "n"])
 
 
-def _count_contexts(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
+def _count_grams(size: int, seen: Filter | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count sequences of ``size`` tokens, less those of which a part is not ``seen``."""
+    held, n = [], 0
     for batch in batches:
         for _, _, tokens, starts in _token_runs(batch.column("text")):
-            symbols = _symbols_of(tree, tokens)[2]
-            for context in _contexts(symbols, starts):
-                held.append(((context << _BITS) | symbols)[context > 0])
-            size += len(tokens)
-            if size >= COUNT_TOKENS:
-                yield _counted(held, "pair")
-                held, size = [], 0
-    if size:
-        yield _counted(held, "pair")
-
-
-def _grow(tree: Tree, pairs: np.ndarray, counts: np.ndarray, contexts: np.ndarray, totals: np.ndarray) -> Tree:
-    """Keep the contexts that differ from their suffix, shorter ones first."""
-    symbol_logs = np.zeros(1 << _BITS)
-    named = tree.symbols > 0
-    symbol_logs[tree.symbols[named]] = tree.base_log(tree.word_counts[named])
-    grown = tree
-    for deep in (False, True):
-        chosen = (contexts >> _BITS > 0) == deep
-        states, sizes = contexts[chosen], totals[chosen]
-        at, listed = _lookup(states, pairs >> _BITS)
-        keys, at, own = pairs[listed], at[listed], counts[listed]
-        direct = (own - DISCOUNT) / sizes[at]
-        free = 1 - np.bincount(at, direct, len(states))
-        symbols = keys & ((1 << _BITS) - 1)
-        shorter = np.where(deep, (keys >> _BITS) & ((1 << _BITS) - 1), 0)
-        below = 10 ** _score(grown, shorter, np.zeros_like(shorter), symbols, symbol_logs[symbols])
-        chance = direct + free[at] * below
-        gain = np.bincount(at, chance * np.log(chance / below), len(states)) + free * np.log(np.maximum(free, 1e-12))
-        keep = gain >= MIN_DIVERGENCE
-        all_states = np.concatenate((grown.states, states[keep]))
-        all_free = np.concatenate((grown.fallback, np.log10(np.maximum(free[keep], 1e-12))))
-        all_pairs = np.concatenate((grown.pairs, keys[keep[at]]))
-        all_logs = np.concatenate((grown.pair_logs, np.log10(chance[keep[at]])))
-        by_state, by_pair = np.argsort(all_states), np.argsort(all_pairs)
-        grown = grown._replace(
-            states=all_states[by_state], fallback=all_free[by_state], pairs=all_pairs[by_pair], pair_logs=all_logs[by_pair]
-        )
-    return grown
+            grams = shingle_at(tokens, size)
+            chosen = within_texts(starts, size, len(grams))
+            context = suffix = np.zeros(len(grams), np.uint64)
+            if seen is not None and len(grams):
+                parts = shingle_at(tokens, size - 1)
+                known = seen.may_hold(parts)
+                context, suffix = parts[:-1], parts[1:]
+                chosen &= known[:-1] & known[1:]
+            held.append(np.stack((grams, context, suffix))[:, chosen])
+            n += held[-1].shape[1]
+            if n >= COUNT_TOKENS:
+                yield _counted(held)
+                held, n = [], 0
+    if n:
+        yield _counted(held)
+
+
+def _gram_counts(texts: DataFrame, size: int, seen: Filter | None, least: int) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(seen)
+    return (
+        texts.mapInArrow(lambda batches: _count_grams(size, shared.value, batches), "gram long, context long, suffix long, n long")
+        .groupBy("gram").agg(F.sum("n").alias("n"), F.max("context").alias("context"), F.max("suffix").alias("suffix"))
+        .where(F.col("n") >= least)
+    )
 
 
-def _score(tree: Tree, near: np.ndarray, both: np.ndarray, symbols: np.ndarray, base: np.ndarray) -> np.ndarray:
-    """log10 probability of tokens after their contexts, given their logs without context."""
-    score = base.copy()
-    for context in (near, both):
-        place = np.flatnonzero(context)
-        at, kept = _lookup(tree.states, context[place])
-        place, at = place[kept], at[kept]
-        found, listed = _lookup(tree.pairs, (context[place] << _BITS) | symbols[place])
-        listed &= symbols[place] > 0
-        score[place] = np.where(listed, tree.pair_logs[found] if len(tree.pairs) else 0.0, tree.fallback[at] + score[place])
-    return score
+def _states(grams: DataFrame) -> DataFrame:
+    """``context, free``: the contexts to keep, with the chance that each leaves to its suffix.
+
+    ``grams`` has context, n, total and below: how often the context occurs, and the
+    chance of the last word by the suffix. Words not listed are compared as one.
+    """
+    direct = (F.col("n") - DISCOUNT) / F.col("total")
+    rest = F.greatest(1 - F.col("covered"), F.lit(1e-12))
+    return (
+        grams.groupBy("context")
+        .agg(
+            F.max("total").alias("total"), F.greatest(1 - F.sum(direct), F.lit(1e-12)).alias("free"),
+            F.sum("below").alias("covered"), F.sum(direct * F.log(direct / F.col("below"))).alias("gain"),
+        )
+        .where(F.col("total") * (F.col("gain") + F.col("free") * F.log(F.col("free") / rest)) >= MIN_EVIDENCE)
+        .select("context", "free")
+    )
 
 
-def learn(docs: DataFrame) -> tuple[DataFrame, Tree]:
-    """Counts of every word of ``docs`` (text) as ``word, n``, and the suffix tree."""
+def learn(docs: DataFrame, context_words: int = CONTEXT_WORDS) -> Model:
+    """The suffix tree of the texts of ``docs`` (text), with contexts of up to ``context_words`` words."""
     texts = docs.select(F.col("text").cast("string"))
-    counts = materialize(texts.mapInArrow(_count_tokens, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+    words = materialize(_gram_counts(texts, 1, None, 1).select("gram", "n"))
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     n_tokens, n_distinct = total["n"], total["v"]
 
-    def at_least(share: float) -> int:
-        return max(2, int(share * n_tokens))
-
-    known = counts.where(F.col("n") >= at_least(WORD_SHARE)).toPandas()
-    words, word_counts = known["word"].to_numpy(np.int64).view(np.uint64), known["n"].to_numpy(np.int64)
-    order = np.argsort(words)
-    words, word_counts = words[order], word_counts[order]
-    frequent = np.flatnonzero(word_counts >= at_least(SYMBOL_SHARE))
-    frequent = frequent[np.argsort(-word_counts[frequent], kind="stable")][: (1 << _BITS) - 1]
-    symbols = np.zeros(len(words), np.int64)
-    symbols[frequent] = np.arange(1, len(frequent) + 1)
-    none, no_logs = np.empty(0, np.int64), np.empty(0)
-    root = Tree(words, word_counts, symbols, none, no_logs, none, no_logs, n_tokens, n_distinct)
-
-    shared = docs.sparkSession.sparkContext.broadcast(root)
-    pairs = materialize(
-        texts.mapInArrow(lambda batches: _count_contexts(shared.value, batches), "pair long, n long")
-        .groupBy("pair").agg(F.sum("n").alias("n"))
-    )
-    contexts = (
-        pairs.groupBy(F.shiftright("pair", _BITS).alias("context")).agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= at_least(CONTEXT_SHARE)).orderBy("context").toPandas()
-    )
-    after = pairs.where((F.col("n") >= at_least(PAIR_SHARE)) & (F.col("pair") % (1 << _BITS) > 0)).toPandas()
-    tree = _grow(
-        root, after["pair"].to_numpy(np.int64), after["n"].to_numpy(np.int64),
-        contexts["context"].to_numpy(np.int64), contexts["n"].to_numpy(np.int64),
+    entries = words.select("gram", F.lit(True).alias("is_word"), "n", F.lit(0.0).alias("weight"))
+    shorter = words.where("n > 1").withColumn("chance", (F.col("n") + 1) / F.lit(float(n_tokens + n_distinct + 1)))
+    for size in range(2, context_words + 2):
+        counts = _gram_counts(texts, size, _filter(shorter), 2)
+        grams = materialize(
+            counts.join(shorter.select(F.col("gram").alias("context"), F.col("n").alias("total")), "context")
+            .join(shorter.select(F.col("gram").alias("suffix"), F.col("chance").alias("below")), "suffix")
+            .drop("suffix")
+        )
+        states = materialize(_states(grams))
+        own = (F.col("n") - DISCOUNT) / F.col("total") + F.col("free") * F.col("below")
+        shorter = materialize(
+            grams.join(states, "context", "left").select(
+                "gram", "n", F.coalesce(own, "below").alias("chance"),
+                F.coalesce(F.log10(own / F.col("below") / F.col("free")), F.lit(0.0)).alias("weight"),
+            )
+        )
+        entries = entries.unionByName(shorter.select("gram", F.lit(False).alias("is_word"), "n", "weight")).unionByName(
+            states.select(F.col("context").alias("gram"), F.lit(False).alias("is_word"), F.lit(0).cast("long").alias("n"), F.log10("free").alias("weight"))
+        )
+    entries = (
+        entries.groupBy("gram").agg(F.max("is_word").alias("is_word"), F.max("n").alias("n"), F.sum("weight").alias("weight"))
+        .where("is_word or weight != 0")
     )
-    return counts.where(F.col("n") < at_least(WORD_SHARE)), tree
+    return Model(materialize(entries), n_tokens, n_distinct)
 
 
-_PARTS = "part long, row long, doc_id long, held_out boolean, word long, n_tokens long, n_known long, base double, score double"
+_PARTS = (
+    "text long, gram long, times long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
+)
 
 
-def _score_texts(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each text with all that the tree knows, and one for each word left to look up."""
-    part, row = TaskContext.get().partitionId(), 0
+def _score_texts(
+    hot: Hot, seen: Filter, context_words: int, no_count: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row for each text with all that the hot sequences add, and one for each other sequence of a text to look up."""
+    row = TaskContext.get().partitionId() << 33
     for batch in batches:
         for first, end, tokens, starts in _token_runs(batch.column("text")):
-            at, known, symbols = _symbols_of(tree, tokens)
-            base = np.where(known, tree.base_log(tree.word_counts[at] if len(at) and len(tree.words) else 0), 0.0)
-            score = _score(tree, *_contexts(symbols, starts), symbols, base)
-            begins, n = starts[:-1], end - first
-            rare = np.flatnonzero(~known)
-            text = np.searchsorted(starts, rare, "right") - 1
-            rows = np.arange(row, row + n)
-
-            def column(own: np.ndarray, other: float | np.ndarray, rare: np.ndarray = rare) -> pa.Array:
-                return pa.array(np.concatenate((own, np.broadcast_to(np.asarray(other, own.dtype), len(rare)))))
-
-            zeros = np.zeros(len(rare), np.int64)
-            ids = pa.concat_arrays([batch.column("doc_id")[first:end], pa.nulls(len(rare), pa.int64())])
-            held = pa.concat_arrays([batch.column("held_out")[first:end], pa.nulls(len(rare), pa.bool_())])
-            # Rows of texts are spread by a word that no text has.
-            spread = -rows - (part << 33)
+            n = end - first
+            sums = np.zeros((3, n))
+            sums[1:] = np.diff(starts) * no_count
+            texts, left = [], []
+            for size in range(1, context_words + 2):
+                grams = shingle_at(tokens, size)
+                inside = np.flatnonzero(within_texts(starts, size, len(grams)))
+                grams, text = grams[inside], np.searchsorted(starts, inside, "right") - 1
+                found = np.zeros(len(grams), bool)
+                if len(hot.grams):
+                    at = np.minimum(np.searchsorted(hot.grams, grams), len(hot.grams) - 1)
+                    found = hot.grams[at] == grams
+                    for own, added in zip(sums, (hot.is_word, hot.base, hot.score), strict=True):
+                        own += np.bincount(text[found], added[at[found]], n)
+                wanted = ~found & seen.may_hold(grams)
+                texts.append(text[wanted])
+                left.append(grams[wanted])
+            text, grams = np.concatenate(texts), np.concatenate(left)
+            order = np.lexsort((grams, text))
+            text, grams = text[order], grams[order]
+            new = np.flatnonzero(np.concatenate(([True], (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])))[: len(grams)])
+            times = np.diff(np.append(new, len(grams)))
+            rows, m = row + np.arange(n), len(new)
+            none, zero = np.zeros(m, np.int64), np.zeros(m)
+            # Rows of texts are spread by sequences that no text has.
+            columns = [
+                (rows, rows[text[new]]), (-rows - 1, grams[new].view(np.int64)), (np.zeros(n, np.int64), times),
+                (np.diff(starts), none), (sums[0].astype(np.int64), none), (sums[1], zero), (sums[2], zero),
+            ]
+            made = [pa.array(np.concatenate(c)) for c in columns]
+            ids = pa.concat_arrays([batch.column("doc_id")[first:end], pa.nulls(m, pa.int64())])
+            held = pa.concat_arrays([batch.column("held_out")[first:end], pa.nulls(m, pa.bool_())])
             yield pa.RecordBatch.from_arrays(
-                [
-                    column(np.full(n, part, np.int64), part), column(rows, rows[text]), ids, held,
-                    column(spread, tokens[rare].view(np.int64)), column(np.diff(starts), zeros),
-                    column(np.add.reduceat(known.astype(np.int64), begins), zeros),
-                    column(np.add.reduceat(base, begins), 0.0), column(np.add.reduceat(score, begins), 0.0),
-                ],
-                names=["part", "row", "doc_id", "held_out", "word", "n_tokens", "n_known", "base", "score"],
+                [*made[:3], ids, held, *made[3:]],
+                names=["text", "gram", "times", "doc_id", "held_out", "n_tokens", "n_known", "base", "score"],
             )
             row += n
 
@@ -243,40 +238,48 @@ def _held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % HOLD_OUT[0] == HOLD_OUT[1]
 
 
-def score_texts(docs: DataFrame, rare: DataFrame, tree: Tree) -> DataFrame:
-    """Scores of every row of ``docs`` (doc_id, text) under what :func:`learn` returned.
+def score_texts(docs: DataFrame, model: Model, context_words: int = CONTEXT_WORDS) -> DataFrame:
+    """Scores of every row of ``docs`` (doc_id, text) under what :func:`learn` returned for the same ``context_words``.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
     A-Z are lower-cased, and each text has an end token after its words; null and empty
-    texts have only that. ``base_score`` is the log10 probability by add-one word
-    frequencies, ``score`` that by the suffix tree. Equal rows get equal scores.
+    texts have only that. Texts of any length are scored whole. ``base_score`` is the
+    log10 probability by add-one word frequencies, ``score`` that by the suffix tree.
+    Equal rows get equal scores.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    spark = docs.sparkSession
+    # What a sequence adds beyond the score of a word never seen.
+    entries = model.entries.withColumn("base", F.when(F.col("is_word"), F.log10(F.col("n") + 1.0)).otherwise(0.0)).select(
+        "gram", "is_word", "n", "base", (F.col("base") + F.col("weight")).alias("gain")
+    )
+    is_hot = F.col("n") >= max(2, int(HOT_SHARE * model.n_tokens))
+    listed = entries.where(is_hot).toPandas()
+    grams = listed["gram"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(grams)
+    hot = Hot(grams[order], *(listed[c].to_numpy(np.float64)[order] for c in ("is_word", "base", "gain")))
+    rare = entries.where(~is_hot).drop("n")
+    shared = spark.sparkContext.broadcast((hot, _filter(rare)))
+    no_count = -float(np.log10(model.n_tokens + model.n_distinct + 1))
     parts = docs.select(
         F.col("doc_id").cast("long"), _held_out().alias("held_out"), F.col("text").cast("string")
-    ).mapInArrow(lambda batches: _score_texts(shared.value, batches), _PARTS)
-    n = F.coalesce("n", F.lit(0))
-    alone = F.when(
-        F.col("n_tokens") == 0, F.log10((n + 1) / F.lit(float(tree.n_tokens + tree.n_distinct + 1)))
-    ).otherwise(0.0)
+    ).mapInArrow(lambda batches: _score_texts(*shared.value, context_words, no_count, batches), _PARTS)
     return (
-        parts.join(rare, "word", "left")
-        .withColumn("alone", alone)
-        .groupBy("part", "row")
+        parts.join(rare.withColumnRenamed("base", "word_base"), "gram", "left")
+        .groupBy("text")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.max("held_out").alias("held_out"),
             F.sum("n_tokens").alias("n_tokens"),
-            (F.sum("n_known") + F.sum((n > 0).cast("long"))).alias("n_known"),
-            F.lit(tree.n_tokens).cast("long").alias("train_tokens"),
-            F.sum(F.col("base") + F.col("alone")).alias("base_score"),
-            F.sum(F.col("score") + F.col("alone")).alias("score"),
+            F.sum(F.col("n_known") + F.when(F.col("is_word"), F.col("times")).otherwise(0)).alias("n_known"),
+            F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+            F.sum(F.col("base") + F.col("times") * F.coalesce("word_base", F.lit(0.0))).alias("base_score"),
+            F.sum(F.col("score") + F.col("times") * F.coalesce("gain", F.lit(0.0))).alias("score"),
         )
-        .drop("part", "row")
+        .drop("text")
     )
 
 
 def run_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of the ``documents`` table, learned from the documents that are not held out."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return score_texts(docs, *learn(docs.where(~_held_out())))
+    return score_texts(docs, learn(docs.where(~_held_out())))

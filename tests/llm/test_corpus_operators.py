@@ -145,7 +145,7 @@ def test_hot_windows_are_judged_like_others(spark, hot_windows):
 def test_suffix_tree_scores(spark, docs, data_root):
     for frame in (docs, table(spark, data_root)):
         held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
-        got = suffix_model.score_texts(frame, *suffix_model.learn(frame.where(~held))).collect()
+        got = suffix_model.score_texts(frame, suffix_model.learn(frame.where(~held))).collect()
         rows = [
             (r["doc_id"], zlib.crc32(str("" if r["doc_id"] is None else r["doc_id"]).encode()) % 7 == 2, [*words_of(r["text"], True), None])
             for r in frame.collect()
@@ -161,21 +161,49 @@ def test_suffix_tree_scores(spark, docs, data_root):
     assert sum(r["score"] for r in out) > sum(r["base_score"] for r in out)
 
 
-def test_suffix_tree_distributions_add_up_to_one(spark):
-    # Made-up text in which the next word depends on the last two.
-    rows = [(k, " ".join(["a b c", "d b e"][k % 2] for _ in range(50))) for k in range(40)]
-    _, tree = suffix_model.learn(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert len(tree.states)
-    known = np.arange(len(tree.words))
-    base = tree.base_log(tree.word_counts)
-    rest = 1 - (10**base).sum()
-    for state in tree.states.tolist():
-        near, both = (state & 16383, state) if state > 16383 else (state, 0)
-        n = len(known)
-        total = (10 ** suffix_model._score(tree, np.full(n, near), np.full(n, both), tree.symbols, base)).sum()
-        zero = np.zeros(1, np.int64)
-        total += 10 ** suffix_model._score(tree, zero + near, zero + both, zero, np.log10([rest]))[0]
-        assert total == pytest.approx(1, abs=1e-6)
+def plain_suffix_tree(texts):
+    """Chance of a token after a list of others, the kept contexts and all tokens, from counts in dictionaries."""
+    grams = Counter(tuple(t[i : i + k]) for t in texts for k in range(1, 5) for i in range(len(t) - k + 1))
+    words = {g[0]: n for g, n in grams.items() if len(g) == 1}
+    total, kept = sum(words.values()) + len(words) + 1, {}
+
+    def chance(token, context):
+        if not context:
+            return (words.get(token, 0) + 1) / total
+        shorter = chance(token, context[1:])
+        if context not in kept:
+            return shorter
+        n = grams[(*context, token)]
+        return (n - 0.5) / grams[context] * (n > 1) + kept[context] * shorter
+
+    for size in (1, 2, 3):
+        after = {}
+        for gram, n in grams.items():
+            if len(gram) == size + 1 and n > 1:
+                after.setdefault(gram[:-1], []).append((gram[-1], (n - 0.5) / grams[gram[:-1]]))
+        for context, found in after.items():
+            below = [chance(token, context[1:]) for token, _ in found]
+            free = 1 - sum(p for _, p in found)
+            gain = sum(p * math.log(p / q) for (_, p), q in zip(found, below, strict=True))
+            if grams[context] * (gain + free * math.log(free / (1 - sum(below)))) >= suffix_model.MIN_EVIDENCE:
+                kept[context] = free
+    return chance, kept, list(words)
+
+
+def test_suffix_tree_equals_plain_counting(spark, data_root):
+    # Made-up text in which the next word depends on the last three.
+    rows = [(k, " ".join(["a b c d", "e b c f", "a c b a g"][(k * j) % 3] for j in range(20))) for k in range(30)]
+    made_up = spark.createDataFrame([*rows, (99, "b c x"), (100, None)], "doc_id long, text string")
+    for frame in (made_up, table(spark, data_root)):
+        learned, scored = frame.where("doc_id % 3 > 0"), {r["doc_id"]: r["text"] for r in frame.collect()}
+        chance, kept, tokens = plain_suffix_tree([[*words_of(r["text"], True), None] for r in learned.collect()])
+        assert {len(context) for context in kept} == {1, 2, 3}
+        for context in list(kept)[:: len(kept) // 20 + 1]:
+            assert sum(chance(t, context) for t in [*tokens, "never seen"]) == pytest.approx(1)
+        for row in suffix_model.score_texts(frame, suffix_model.learn(learned)).collect():
+            own = [*words_of(scored[row["doc_id"]], True), None]
+            wanted = sum(math.log10(chance(t, tuple(own[max(0, i - 3) : i]))) for i, t in enumerate(own))
+            assert row["score"] == pytest.approx(wanted, abs=1e-6)
 
 
 def test_token_ids_round_trip(spark, docs, tmp_path):
@@ -472,7 +500,7 @@ def test_odd_and_empty_tables_pass_every_operator(spark, docs, empty, tmp_path):
         assert line_quality.clean_lines(frame).count() == n
         assert near_duplicates.near_duplicates(frame).count() == n
         assert repeats.remove_repeats(frame).count() == n
-        assert suffix_model.score_texts(frame, *suffix_model.learn(frame)).count() == n
+        assert suffix_model.score_texts(frame, suffix_model.learn(frame)).count() == n
         assert token_planes.token_id_summary(frame, file, str(tmp_path / str(n))).count() == n
 
 
