@@ -7,7 +7,7 @@ before it. Counts are discounted, and what that frees falls to the shorter conte
 and at last to add-one word frequencies, so each state's distribution adds up to 1.
 
 The tree is a Spark table that grows with the corpus: every sequence of words seen
-twice or more may hold a state, however large the corpus is. Each sequence has one
+eight times or more is in it, however large the corpus is. Each sequence has one
 weight, the sum of what its last word gains by the context before it and of what the
 context that it is itself leaves to others. A text's score is then the sum of the
 weights of all its sequences, which is a join and a sum. The most frequent sequences,
@@ -20,22 +20,26 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from tessera.llm.words import shingle_at, within_texts, word_runs
+from tessera.llm.words import mix, within_texts, word_runs
 from tessera.runtime import materialize
 
 # Words of the longest context.
 CONTEXT_WORDS = 3
+# Least count of a sequence of words after which, or within which, words are predicted.
+MIN_COUNT = 8
 # A context is kept if its counts are this much likelier, in nats, by its own distribution.
 MIN_EVIDENCE = 4.0
 DISCOUNT = 0.5
 HOLD_OUT = (7, 2)
 # Least share of all tokens of a sequence that goes to every task: at most 1 / share for each length.
-HOT_SHARE = 4e-6
+HOT_SHARE = 1e-6
 # Bits of the filter that tells tasks which sequences cannot be in a table; it only saves work.
 FILTER_BITS = 1 << 28
 
@@ -78,6 +82,25 @@ def _token_runs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         yield first, end, np.insert(hashes, starts[1:], _END), starts + np.arange(len(starts))
 
 
+def _joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Hashes of sequences, given those of all but their last token and of all but their first."""
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + suffix)
+
+
+def _grams(tokens: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` tokens from each position on."""
+    grams = tokens
+    for _ in range(size - 1):
+        grams = _joined(grams[:-1], grams[1:])
+    return grams
+
+
+@F.pandas_udf(LongType())
+def _joined_column(context: pd.Series, suffix: pd.Series) -> pd.Series:
+    parts = (c.to_numpy(np.int64).view(np.uint64) for c in (context, suffix))
+    return pd.Series(_joined(*parts).view(np.int64))
+
+
 def _filter(grams: DataFrame) -> Filter:
     """The filter of column ``gram``, put together bucket by bucket; its size is fixed."""
     slots = grams.select(F.col("gram").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot"))
@@ -93,26 +116,30 @@ def _filter(grams: DataFrame) -> Filter:
 
 def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
     grams, context, suffix = np.concatenate(held, axis=1)
-    found, at, counts = np.unique(grams, return_index=True, return_counts=True)
-    columns = [found.view(np.int64), context[at].view(np.int64), suffix[at].view(np.int64), counts]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "context", "suffix", "n"])
+    _, at, counts = np.unique(grams, return_index=True, return_counts=True)
+    columns = [context[at].view(np.int64), suffix[at].view(np.int64), counts]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["context", "suffix", "n"])
 
 
 def _count_grams(size: int, seen: Filter | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count sequences of ``size`` tokens, less those of which a part is not ``seen``."""
+    """Count sequences of ``size`` tokens, less those of which a part is not ``seen``.
+
+    A sequence is named by its parts, all tokens but the last and all but the first; a single token is its own suffix.
+    """
     held, n = [], 0
     for batch in batches:
         for _, _, tokens, starts in _token_runs(batch.column("text")):
-            grams = shingle_at(tokens, size)
-            chosen = within_texts(starts, size, len(grams))
-            context = suffix = np.zeros(len(grams), np.uint64)
-            if seen is not None and len(grams):
-                parts = shingle_at(tokens, size - 1)
+            if seen is None:
+                found = np.stack((tokens, np.zeros_like(tokens), tokens))
+            else:
+                parts = _grams(tokens, size - 1)
                 known = seen.may_hold(parts)
                 context, suffix = parts[:-1], parts[1:]
-                chosen &= known[:-1] & known[1:]
-            held.append(np.stack((grams, context, suffix))[:, chosen])
-            n += held[-1].shape[1]
+                chosen = within_texts(starts, size, len(context)) & known[:-1] & known[1:]
+                context, suffix = context[chosen], suffix[chosen]
+                found = np.stack((_joined(context, suffix), context, suffix))
+            held.append(found)
+            n += found.shape[1]
             if n >= COUNT_TOKENS:
                 yield _counted(held)
                 held, n = [], 0
@@ -120,12 +147,11 @@ def _count_grams(size: int, seen: Filter | None, batches: Iterator[pa.RecordBatc
         yield _counted(held)
 
 
-def _gram_counts(texts: DataFrame, size: int, seen: Filter | None, least: int) -> DataFrame:
+def _gram_counts(texts: DataFrame, size: int, seen: Filter | None) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(seen)
     return (
-        texts.mapInArrow(lambda batches: _count_grams(size, shared.value, batches), "gram long, context long, suffix long, n long")
-        .groupBy("gram").agg(F.sum("n").alias("n"), F.max("context").alias("context"), F.max("suffix").alias("suffix"))
-        .where(F.col("n") >= least)
+        texts.mapInArrow(lambda batches: _count_grams(size, shared.value, batches), "context long, suffix long, n long")
+        .groupBy("context", "suffix").agg(F.sum("n").alias("n"))
     )
 
 
@@ -151,18 +177,18 @@ def _states(grams: DataFrame) -> DataFrame:
 def learn(docs: DataFrame, context_words: int = CONTEXT_WORDS) -> Model:
     """The suffix tree of the texts of ``docs`` (text), with contexts of up to ``context_words`` words."""
     texts = docs.select(F.col("text").cast("string"))
-    words = materialize(_gram_counts(texts, 1, None, 1).select("gram", "n"))
+    words = materialize(_gram_counts(texts, 1, None).select(F.col("suffix").alias("gram"), "n"))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     n_tokens, n_distinct = total["n"], total["v"]
 
     entries = words.select("gram", F.lit(True).alias("is_word"), "n", F.lit(0.0).alias("weight"))
-    shorter = words.where("n > 1").withColumn("chance", (F.col("n") + 1) / F.lit(float(n_tokens + n_distinct + 1)))
+    shorter = words.where(F.col("n") >= MIN_COUNT).withColumn("chance", (F.col("n") + 1) / F.lit(float(n_tokens + n_distinct + 1)))
     for size in range(2, context_words + 2):
-        counts = _gram_counts(texts, size, _filter(shorter), 2)
+        counts = _gram_counts(texts, size, _filter(shorter)).where(F.col("n") >= MIN_COUNT)
         grams = materialize(
             counts.join(shorter.select(F.col("gram").alias("context"), F.col("n").alias("total")), "context")
             .join(shorter.select(F.col("gram").alias("suffix"), F.col("chance").alias("below")), "suffix")
-            .drop("suffix")
+            .withColumn("gram", _joined_column("context", "suffix")).drop("suffix")
         )
         states = materialize(_states(grams))
         own = (F.col("n") - DISCOUNT) / F.col("total") + F.col("free") * F.col("below")
@@ -183,7 +209,8 @@ def learn(docs: DataFrame, context_words: int = CONTEXT_WORDS) -> Model:
 
 
 _PARTS = (
-    "text long, gram long, times long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
+    "text long, gram long, times int, "
+    "known struct<doc_id: long, held_out: boolean, n_tokens: long, n_known: long, base: double, score: double>"
 )
 
 
@@ -198,8 +225,10 @@ def _score_texts(
             sums = np.zeros((3, n))
             sums[1:] = np.diff(starts) * no_count
             texts, left = [], []
+            longer = tokens
             for size in range(1, context_words + 2):
-                grams = shingle_at(tokens, size)
+                grams = longer if size == 1 else _joined(longer[:-1], longer[1:])
+                longer = grams
                 inside = np.flatnonzero(within_texts(starts, size, len(grams)))
                 grams, text = grams[inside], np.searchsorted(starts, inside, "right") - 1
                 found = np.zeros(len(grams), bool)
@@ -217,18 +246,20 @@ def _score_texts(
             new = np.flatnonzero(np.concatenate(([True], (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])))[: len(grams)])
             times = np.diff(np.append(new, len(grams)))
             rows, m = row + np.arange(n), len(new)
-            none, zero = np.zeros(m, np.int64), np.zeros(m)
+            sums = [pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])]
+            known = pa.StructArray.from_arrays(
+                [batch.column("doc_id")[first:end], batch.column("held_out")[first:end], pa.array(np.diff(starts)), *sums],
+                names=["doc_id", "held_out", "n_tokens", "n_known", "base", "score"],
+            )
             # Rows of texts are spread by sequences that no text has.
-            columns = [
-                (rows, rows[text[new]]), (-rows - 1, grams[new].view(np.int64)), (np.zeros(n, np.int64), times),
-                (np.diff(starts), none), (sums[0].astype(np.int64), none), (sums[1], zero), (sums[2], zero),
-            ]
-            made = [pa.array(np.concatenate(c)) for c in columns]
-            ids = pa.concat_arrays([batch.column("doc_id")[first:end], pa.nulls(m, pa.int64())])
-            held = pa.concat_arrays([batch.column("held_out")[first:end], pa.nulls(m, pa.bool_())])
             yield pa.RecordBatch.from_arrays(
-                [*made[:3], ids, held, *made[3:]],
-                names=["text", "gram", "times", "doc_id", "held_out", "n_tokens", "n_known", "base", "score"],
+                [
+                    pa.array(np.concatenate((rows, rows[text[new]]))),
+                    pa.array(np.concatenate((-rows - 1, grams[new].view(np.int64)))),
+                    pa.array(np.concatenate((np.zeros(n, np.int32), times.astype(np.int32)))),
+                    pa.concat_arrays([known, pa.nulls(m, known.type)]),
+                ],
+                names=["text", "gram", "times", "known"],
             )
             row += n
 
@@ -263,17 +294,21 @@ def score_texts(docs: DataFrame, model: Model, context_words: int = CONTEXT_WORD
     parts = docs.select(
         F.col("doc_id").cast("long"), _held_out().alias("held_out"), F.col("text").cast("string")
     ).mapInArrow(lambda batches: _score_texts(*shared.value, context_words, no_count, batches), _PARTS)
+
+    def total(known: str, added: str) -> Column:
+        return F.sum(F.coalesce(F.col(known), F.lit(0)) + F.col("times") * F.coalesce(F.col(added), F.lit(0)))
+
     return (
-        parts.join(rare.withColumnRenamed("base", "word_base"), "gram", "left")
+        parts.join(rare.withColumn("is_word", F.col("is_word").cast("long")), "gram", "left")
         .groupBy("text")
         .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.max("held_out").alias("held_out"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(F.col("is_word"), F.col("times")).otherwise(0)).alias("n_known"),
+            F.max("known.doc_id").alias("doc_id"),
+            F.max("known.held_out").alias("held_out"),
+            F.sum("known.n_tokens").alias("n_tokens"),
+            total("known.n_known", "is_word").alias("n_known"),
             F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-            F.sum(F.col("base") + F.col("times") * F.coalesce("word_base", F.lit(0.0))).alias("base_score"),
-            F.sum(F.col("score") + F.col("times") * F.coalesce("gain", F.lit(0.0))).alias("score"),
+            total("known.base", "base").alias("base_score"),
+            total("known.score", "gain").alias("score"),
         )
         .drop("text")
     )

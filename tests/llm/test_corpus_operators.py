@@ -174,12 +174,12 @@ def plain_suffix_tree(texts):
         if context not in kept:
             return shorter
         n = grams[(*context, token)]
-        return (n - 0.5) / grams[context] * (n > 1) + kept[context] * shorter
+        return (n - 0.5) / grams[context] * (n >= suffix_model.MIN_COUNT) + kept[context] * shorter
 
     for size in (1, 2, 3):
         after = {}
         for gram, n in grams.items():
-            if len(gram) == size + 1 and n > 1:
+            if len(gram) == size + 1 and n >= suffix_model.MIN_COUNT:
                 after.setdefault(gram[:-1], []).append((gram[-1], (n - 0.5) / grams[gram[:-1]]))
         for context, found in after.items():
             below = [chance(token, context[1:]) for token, _ in found]
