@@ -109,7 +109,7 @@ def _filter(grams: DataFrame) -> Filter:
         .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("bits"))
     )
     bits = np.zeros((FILTER_BITS // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
-    for row in buckets.toLocalIterator():
+    for row in buckets.collect():
         bits[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
     return Filter(bits.ravel())
 
