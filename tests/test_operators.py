@@ -200,13 +200,22 @@ def test_shingle_overlap_equals_nested_loop(spark, k):
         assert got[0] == (9, 0)
 
 
-def test_shingle_overlap_moves_texts_not_shingles(spark):
+@pytest.mark.parametrize("k", [2, 3])
+def test_shingle_overlap_moves_texts_not_shingles(spark, k):
     t = spark.createDataFrame([(1, "abcabc"), (2, "bcabca")], "id long, text string")
     p = spark.createDataFrame([(0, 1, 2)], "pair_id long, id1 long, id2 long")
-    plan = shingle_overlap(p, t, 3)._jdf.queryExecution().toString()
+    plan = shingle_overlap(p, t, k)._jdf.queryExecution().toString()
     assert "Generate" not in plan  # no row for each shingle
 
 
+def test_shingle_overlap_of_long_texts(spark):
+    n = 400_000
+    t = spark.createDataFrame([(1, "a" * n), (2, "ab" * n), (3, "b")], "id long, text string")
+    p = spark.createDataFrame([(0, 1, 1), (1, 1, 2), (2, 2, 2), (3, 3, 1)], "pair_id long, id1 long, id2 long").coalesce(1)
+    got = {r.pair_id: r.same for r in shingle_overlap(p, t).collect()}
+    assert got == {0: (n - 1) ** 2, 1: 0, 2: n**2 + (n - 1) ** 2, 3: 0}
+
+
 def test_number_text(spark):
     rng = random.Random(10)
     values = [1.0, 0.0, 2 / 3, 1 / 3000, 5e-4, 1e-7, 123456789.0, 1.5e7, 0.1, 86.66666666666667, 1e22, 2.5e-10]
