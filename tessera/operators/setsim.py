@@ -53,6 +53,9 @@ SIGNATURE = [f"_sig{i}" for i in range(SIGNATURE_WORDS)]
 # Postings of one join key on one side that a task pairs with as many others.
 POSTING_BLOCK = 1024
 
+# Tokens of a record that are listed beside each of its postings, about.
+TOKEN_PART = 256
+
 
 def token_frequency(*record_sets: DataFrame) -> DataFrame:
     """``token, n``: the number of records (over all inputs) whose set holds the token."""
@@ -134,6 +137,25 @@ def encoded_postings(encoded: DataFrame, tau: float, keep: Sequence[str] = ()) -
     ).select("rec", *keep, "size", *SIGNATURE, (F.col("_unseen") + F.col("_i") + 1).alias("pos"), "tid")
 
 
+def first_shared_postings(tokens: DataFrame, part: int = TOKEN_PART) -> DataFrame:
+    """Postings ``rec, tid, earlier, earlier_bits, parts`` of the distinct rows of ``tokens`` (rec, tid).
+
+    ``earlier`` lists the record's smaller numbers, so two records can tell whether a token is
+    the first that they share; ``earlier_bits`` has a bit for each, which answers that for most
+    pairs. Records of more than about ``part`` tokens are cut into ``parts``, each with lists of its own.
+    """
+    tokens = tokens.select("rec", "tid").distinct()
+    parts = tokens.groupBy("rec").agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("parts"))
+    lists = (
+        tokens.join(parts, "rec")
+        .groupBy("rec", "parts", F.pmod(F.xxhash64("tid"), "parts").alias("_part"))
+        .agg(F.array_sort(F.collect_list("tid")).alias("_tids"))
+    )
+    posted = lists.select("rec", "parts", "_tids", F.posexplode("_tids").alias("_i", "tid"))
+    bits = F.expr("aggregate(earlier, 0L, (bits, t) -> bits | shiftleft(1L, CAST(t % 64 AS INT)))")
+    return posted.select("rec", "tid", F.slice("_tids", F.lit(1), F.col("_i")).alias("earlier"), "parts").withColumn("earlier_bits", bits)
+
+
 def _signature_compatible(tau: float) -> Column:
     """Necessary condition for the threshold on the signatures of a pair ``_l``, ``_r``.
 
@@ -198,9 +220,14 @@ def candidate_pairs(
     the postings have them) alone rule out the threshold are dropped inside the join.
     ``carry`` names posting columns returned with suffixes ``_l`` / ``_r``; ``on`` is the
     token column. Keys with more than ``block`` postings on a side are joined block by block.
+    Postings made by :func:`first_shared_postings` give each pair once, at the first token that
+    its records share, so the pairs need no shuffle to be told apart.
     """
+    once = "earlier" in left_prefix.columns
     signed = tau is not None and SIGNATURE[0] in left_prefix.columns
-    cols = ["rec", "size", "pos", on, *group_by, *[c for c in carry if c not in group_by], *(SIGNATURE if signed else [])]
+    filters = ["earlier", "earlier_bits"] if once else []
+    filters += ["size", "pos"] if tau is not None else []
+    cols = ["rec", on, *filters, *group_by, *[c for c in carry if c not in group_by], *(SIGNATURE if signed else [])]
     l = _suffixed(left_prefix, "_l", cols)
     r = _suffixed(right_prefix if right_prefix is not None else left_prefix, "_r", cols)
     keys = [on, *group_by]
@@ -227,8 +254,12 @@ def candidate_pairs(
         cond = cond & position_compatible(l["size_l"], l["pos_l"], r["size_r"], r["pos_r"], tau)
     if signed:
         cond = cond & _signature_compatible(tau)
+    if once:
+        no_common_bit = l["earlier_bits_l"].bitwiseAND(r["earlier_bits_r"]) == 0
+        cond = cond & (no_common_bit | ~F.arrays_overlap(l["earlier_l"], r["earlier_r"]))
     extra = [f"{c}{s}" for c in carry for s in ("_l", "_r")]
-    return l.join(r, cond).select("rec_l", "rec_r", *extra).distinct()
+    pairs = l.join(r, cond).select("rec_l", "rec_r", *extra)
+    return pairs if once else pairs.distinct()
 
 
 def verify_pairs(

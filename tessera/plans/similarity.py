@@ -21,11 +21,16 @@ from tessera.operators.minhash import all_sets_of_pairs, minhash_join
 from tessera.operators.ranking import number_rows, top_k_per_group
 from tessera.operators.setsim import (
     candidate_pairs,
+    encode,
+    encoded_postings,
+    first_shared_postings,
     order_tokens,
     prefix_postings,
     similarity_join,
     token_frequency,
+    token_order,
 )
+from tessera.runtime import materialize
 from tessera.sources.lines import read_table
 from tessera.sources.tokensets import distinct_records, parse_token_lines, parse_token_sets
 
@@ -167,11 +172,18 @@ def shared_tokens(prefix_rows: DataFrame) -> DataFrame:
 
 def prefix_candidates(r: DataFrame, s: DataFrame, tau: float = TAU) -> DataFrame:
     """``rid1, rid2``: distinct r-s rid pairs sharing a prefix token (no length filter)."""
-    freq = token_frequency(r, s)
-    lp = prefix_postings(r, freq, tau, ["rid"])
-    rp = prefix_postings(s, freq, tau, ["rid"])
-    cands = candidate_pairs(lp, rp, None, carry=["rid"], on="token")
-    return cands.select(F.col("rid_l").alias("rid1"), F.col("rid_r").alias("rid2")).distinct()
+    order = materialize(token_order(token_frequency(r, s)))
+
+    def postings(side: DataFrame) -> DataFrame:
+        prefix = encoded_postings(encode(side, order, ["rid"]), tau, ["rid"])
+        return materialize(first_shared_postings(prefix.select(F.col("rid").alias("rec"), "tid")))
+
+    lp, rp = postings(r), postings(s)
+    one, several = F.col("parts") == 1, F.col("parts") > 1
+    pairs = candidate_pairs(lp.where(one), rp.where(one), None)
+    # Only a rid with very many tokens can meet another more than once.
+    again = candidate_pairs(lp.where(several), rp, None).unionByName(candidate_pairs(lp.where(one), rp.where(several), None))
+    return pairs.unionByName(again.distinct()).select(F.col("rec_l").alias("rid1"), F.col("rec_r").alias("rid2"))
 
 
 # ---------------------------------------------------------------- jobs over tables

@@ -6,6 +6,7 @@ import pytest
 
 from tessera.functions.text import char_shingles
 from tessera.operators.minhash import all_sets_of_pairs
+from tessera.operators.setsim import candidate_pairs, first_shared_postings
 from tessera.plans import similarity
 
 SETS = "line_no long, rid long, tokens array<string>"
@@ -51,3 +52,31 @@ def test_shingles_are_code_points(spark):
     rows = spark.createDataFrame([("a😀b\nb",), ("a",), ("",), (None,)], "text string")
     got = [r[0] for r in rows.select(char_shingles("text", 2)).collect()]
     assert got == [["a😀", "😀b", "b\n", "\nb"], [], [], []]
+
+
+def test_prefix_candidates_are_the_pairs_that_share_a_prefix_token(spark):
+    def side(rows):
+        return spark.createDataFrame([(i, rid, toks.split()) for i, (rid, toks) in enumerate(rows)], "rec long, rid long, tokens array<string>")
+
+    # Records 1 and 7 share several prefix tokens, and record id 1 has two sets.
+    r = side([(1, "a b c d e f g h"), (1, "a b x y"), (2, "k l"), (3, "")])
+    s = side([(7, "a b c d e f g h"), (8, "x z"), (9, "q"), (9, "k l")])
+    rows = similarity.prefixes(r, s).collect()
+    want = {(a.rid, b.rid) for a in rows for b in rows if a.side == "r" and b.side == "s" and a.token == b.token}
+    assert {(1, 7), (2, 9)} <= want
+    assert sorted(map(tuple, similarity.prefix_candidates(r, s).collect())) == sorted(want)
+
+
+@pytest.mark.parametrize("part", [1, 2, 256])
+def test_postings_give_each_pair_once(spark, part):
+    left = {1: {1, 2, 3, 70}, 2: {65, 9}, 3: {4}}
+    right = {5: {2, 3, 70}, 6: {1, 65, 9}, 7: {8}}
+
+    def posted(sets):
+        rows = [(rec, tid) for rec, tids in sets.items() for tid in tids]
+        return first_shared_postings(spark.createDataFrame(rows * 2, "rec long, tid long"), part)
+
+    got = sorted(map(tuple, candidate_pairs(posted(left), posted(right), None).collect()))
+    want = sorted((a, b) for a in left for b in right if left[a] & right[b])
+    assert sorted(set(got)) == want
+    assert part < 256 or got == want
