@@ -41,10 +41,9 @@ NODE_LIMIT = 64
 # Pairs whose 64 minwise tokens agree less than this are not compared on their
 # full sets: six standard deviations below the threshold.
 SCREEN = 0.58
-# Documents of crowded nodes whose shingles are counted, to tell rare from common ones,
-# and the number of common ones that go to every task.
-COUNTED_DOCS = 30_000
-COMMON_SHINGLES = 1_000_000
+# Counters for the shingles of crowded nodes, to tell rare from common ones. They go to
+# every task. Shingles that share a counter count together, which changes no result.
+COUNTER_BITS = 20
 # Documents on each side of a comparison within a large group.
 BLOCK = 256
 
@@ -119,14 +118,29 @@ def _small_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return small, crowded.select("doc_id").distinct()
 
 
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return ((shingles * _FACTORS[0]) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
     for batch in batches:
-        sets = [s for _, s in _document_sets(batch.column("text"))]
-        found, counts = np.unique(np.concatenate(sets or [np.empty(0, np.uint64)]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["shingle", "n"])
+        for _, shingles in _document_sets(batch.column("text")):
+            np.add.at(counts, _counters(shingles), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
+
 
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all ``texts`` (text) fall on each counter."""
+    found = texts.select("text").mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    table = found.toPandas()
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    counts[table["counter"].to_numpy(np.int64)] = table["n"].to_numpy(np.int64)
+    return counts
 
-def _prefixes(common: np.ndarray, ranks: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _prefixes(counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rarest shingles of each document, of which linked documents share at least one.
 
     Of two linked documents, the one with fewer shingles has the first shared one among
@@ -136,13 +150,9 @@ def _prefixes(common: np.ndarray, ranks: np.ndarray, batches: Iterator[pa.Record
         rows, kept, short = [], [np.empty(0, np.uint64)], [np.empty(0, bool)]
         for row, shingles in _document_sets(batch.column("text")):
             n = len(shingles)
-            rank = np.zeros(n, np.int64)
-            if len(common):
-                at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-                rank = np.where(common[at] == shingles, ranks[at], 0)
             # At least this many of a document's shingles are shared with any linked one, and with a larger one.
             shared, shared_with_larger = -(-LINK_PERCENT * n // 100), -(-2 * LINK_PERCENT * n // (100 + LINK_PERCENT))
-            first = shingles[np.argsort(rank, kind="stable")[: n - shared + 1]]
+            first = shingles[np.argsort(counts[_counters(shingles)], kind="stable")[: n - shared + 1]]
             rows += [row] * len(first)
             kept.append(first)
             short.append(np.arange(len(first)) <= n - shared_with_larger)
@@ -161,18 +171,10 @@ def _prefix_nodes(texts: DataFrame) -> DataFrame:
 
     That holds for rows of different components; groups within one component are left out.
     """
-    step = max(1, texts.select("doc_id").count() // COUNTED_DOCS)
-    counted = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("text")
-    common = (
-        counted.mapInArrow(_count_shingles, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-        .where("n > 4").orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas()
-    )
-    shingles, ranks = common["shingle"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
-    order = np.argsort(shingles)
-    shared = texts.sparkSession.sparkContext.broadcast((shingles[order], ranks[order]))
+    counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts))
     prefixes = materialize(
         texts.mapInArrow(
-            lambda batches: _prefixes(*shared.value, batches), "shingle long, doc_id long, component long, short boolean"
+            lambda batches: _prefixes(counts.value, batches), "shingle long, doc_id long, component long, short boolean"
         )
     )
     nodes = (
