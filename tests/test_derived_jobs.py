@@ -74,3 +74,11 @@ def test_load_accounts_for_every_line(spark, table, tmp_path):
     }
     rejected = {(r.source, r.raw_line) for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()}
     assert rejected == {("checkin_log", "u,a"), ("tokenset_r", "x a"), ("mark_lines", "s c x"), ("nested_mark_lines", "s")}
+
+
+def test_pairs_of_locations_are_counted_where_they_are_formed(table):
+    # Of the places that a user visited, the pairs are far more than the visits: only visits may be shuffled.
+    found = checkins.location_pairs(parse_checkins(table(*(f"u,p{k},t" for k in range(40)))), 8)
+    assert found.count() == 40 * 39 // 2
+    counted, formed, _ = found._jdf.queryExecution().executedPlan().toString().partition("Generate explode")
+    assert formed and "Exchange" not in counted
