@@ -134,9 +134,10 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def shingle_counts(texts: DataFrame) -> np.ndarray:
     """How many shingles of all ``texts`` (text) fall on each counter."""
     found = texts.select("text").mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    table = found.toPandas()
+    # As Arrow columns: a million rows as Python objects would take hundreds of megabytes here.
+    table = found.toArrow()
     counts = np.zeros(1 << COUNTER_BITS, np.int64)
-    counts[table["counter"].to_numpy(np.int64)] = table["n"].to_numpy(np.int64)
+    counts[table["counter"].to_numpy()] = table["n"].to_numpy()
     return counts
 
 
