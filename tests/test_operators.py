@@ -13,6 +13,7 @@ from tessera.functions.text import plain_decimal_6, shortest_double_text
 from tessera.operators.components import connected_components
 from tessera.operators.minhash import minhash_join
 from tessera.operators.ranking import number_rows
+from tessera.operators.setblocks import close_pairs, small_vocabulary_join
 from tessera.operators.setsim import SIGNATURE, candidate_pairs, encode, encoded_postings, similarity_join
 from tessera.operators.shingles import shingle_overlap
 
@@ -132,6 +133,26 @@ def test_minhash_finds_a_subset_with_high_recall(spark):
     assert len(approx) >= 0.8 * len(exact)
 
 
+@pytest.mark.parametrize("block", [7, 50, 1000])
+@pytest.mark.parametrize("tau", [0.5, 0.8, 1.0])
+def test_small_vocabulary_join_equals_brute_force(spark, block, tau):
+    recs = random_sets(21, 130, 40, 30)
+    recs += [(500 + i, s) for i, s in recs[:20]]
+    recs += [(900 + i, [f"x{j}" for j in range(i, 700)]) for i in (0, 60, 200)]
+    pairs = ((a, b, jaccard_ref(x, y)) for a, x in recs for b, y in recs if a < b and x and y)
+    df = spark.createDataFrame(recs, "rec long, tokens array<string>")
+    got = [tuple(r) for r in small_vocabulary_join(df, tau, block).collect()]
+    assert sorted(got) == sorted(p for p in pairs if p[2] >= tau)
+
+
+def test_blocks_are_moved_instead_of_pairs(spark):
+    # Few tokens, so that nearly all sets share those of their prefixes.
+    rng = random.Random(5)
+    rows = [(k, 20, sorted(rng.sample(range(60), 20))) for k in range(300)]
+    sets = spark.createDataFrame(rows, "rec long, size int, ids array<long>")
+    assert close_pairs(sets, 0.8).count() < 30
+
+
 def test_number_rows_spreads_a_hot_group(spark):
     rng = random.Random(8)
     rows = [(i, "hot" if rng.random() < 0.6 else f"g{rng.randint(0, 20)}", rng.randint(0, 50)) for i in range(3000)]
