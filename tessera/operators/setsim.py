@@ -156,13 +156,13 @@ def first_shared_postings(tokens: DataFrame, part: int = TOKEN_PART) -> DataFram
     return posted.select("rec", "tid", F.slice("_tids", F.lit(1), F.col("_i")).alias("earlier"), "parts").withColumn("earlier_bits", bits)
 
 
-def _signature_compatible(tau: float) -> Column:
+def signature_compatible(tau: float, signature: Sequence[str] = SIGNATURE) -> Column:
     """Necessary condition for the threshold on the signatures of a pair ``_l``, ``_r``.
 
     A token whose bit the other record lacks is not shared, and different bits are different tokens.
     """
     def missing(one: str, other: str) -> Column:
-        words = [F.bit_count(F.col(f"{s}{one}").bitwiseAND(F.bitwise_not(f"{s}{other}"))) for s in SIGNATURE]
+        words = [F.bit_count(F.col(f"{s}{one}").bitwiseAND(F.bitwise_not(f"{s}{other}"))) for s in signature]
         return reduce(add, words)
 
     shared = F.least(F.col("size_l") - missing("_l", "_r"), F.col("size_r") - missing("_r", "_l"))
@@ -253,7 +253,7 @@ def candidate_pairs(
         cond = cond & length_compatible(l["size_l"], r["size_r"], tau)
         cond = cond & position_compatible(l["size_l"], l["pos_l"], r["size_r"], r["pos_r"], tau)
     if signed:
-        cond = cond & _signature_compatible(tau)
+        cond = cond & signature_compatible(tau)
     if once:
         no_common_bit = l["earlier_bits_l"].bitwiseAND(r["earlier_bits_r"]) == 0
         cond = cond & (no_common_bit | ~F.arrays_overlap(l["earlier_l"], r["earlier_r"]))

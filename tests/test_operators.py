@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import plain_decimal_6, shortest_double_text
 from tessera.operators.components import connected_components
-from tessera.operators.minhash import minhash_join
+from tessera.operators.minhash import band_candidates, minhash_join
 from tessera.operators.ranking import number_rows
 from tessera.operators.setblocks import close_pairs, small_vocabulary_join
 from tessera.operators.setsim import SIGNATURE, candidate_pairs, encode, encoded_postings, similarity_join
@@ -133,6 +133,14 @@ def test_minhash_finds_a_subset_with_high_recall(spark):
     assert len(approx) >= 0.8 * len(exact)
 
 
+def test_chance_meetings_in_a_band_are_no_candidates(spark):
+    # All sets share the token 7 and little else, so with one value a band many meet by chance.
+    rows = [(k, ["7", *(f"{k}-{j}" for j in range(9))]) for k in range(60)]
+    sets = spark.createDataFrame(rows, "rec long, tokens array<string>")
+    found = band_candidates(sets, sets, 0.6, 20, 1)
+    assert {tuple(r) for r in found.collect()} == {(k, k) for k in range(60)}
+
+
 @pytest.mark.parametrize("block", [7, 50, 1000])
 @pytest.mark.parametrize("tau", [0.5, 0.8, 1.0])
 def test_small_vocabulary_join_equals_brute_force(spark, block, tau):
