@@ -11,7 +11,11 @@ eight times or more is in it, however large the corpus is. Each sequence has one
 weight, the sum of what its last word gains by the context before it and of what the
 context that it is itself leaves to others. A text's score is then the sum of the
 weights of all its sequences, which is a join and a sum. The most frequent sequences,
-of which there can only be so many, go to every task instead, so the join has no hot keys.
+up to a fixed number, go to every task instead, so the join has no hot keys.
+
+Most sequences of a corpus are rare and need no row. So occurrences are first counted by
+a 32-bit number of their sequence, of which two bytes are shuffled, and only sequences
+whose number is frequent enough are then counted by name.
 """
 
 from __future__ import annotations
@@ -38,13 +42,15 @@ MIN_COUNT = 8
 MIN_EVIDENCE = 4.0
 DISCOUNT = 0.5
 HOLD_OUT = (7, 2)
-# Least share of all tokens of a sequence that goes to every task: at most 1 / share for each length.
-HOT_SHARE = 1e-6
-# Bits of the filter that tells tasks which sequences cannot be in a table; it only saves work.
+# Most sequences that go to every task, the most frequent ones.
+HOT_ENTRIES = 1 << 20
+# Most bits of the filter that tells tasks which sequences cannot be in a table; it only saves work.
 FILTER_BITS = 1 << 28
 
-# Tokens that a task counts at once.
-COUNT_TOKENS = 1 << 21
+# Sequences that a task counts at once, by name and by number, and rows that it hands over at once.
+COUNT_TOKENS = 1 << 20
+COUNT_NUMBERS = 1 << 22
+BATCH_ROWS = 1 << 16
 _BUCKET_BITS = 1 << 15
 _END = np.uint64(0x5851F42D4C957F2D)
 
@@ -63,7 +69,7 @@ class Filter(NamedTuple):
     bits: np.ndarray
 
     def may_hold(self, grams: np.ndarray) -> np.ndarray:
-        slots = grams & np.uint64(FILTER_BITS - 1)
+        slots = grams & np.uint64(8 * len(self.bits) - 1)
         return (self.bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
@@ -102,7 +108,7 @@ def _joined_column(context: pd.Series, suffix: pd.Series) -> pd.Series:
 
 
 def _filter(grams: DataFrame) -> Filter:
-    """The filter of column ``gram``, put together bucket by bucket; its size is fixed."""
+    """The filter of column ``gram``, put together bucket by bucket and then folded to what its members need."""
     slots = grams.select(F.col("gram").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot"))
     buckets = (
         slots.select(F.shiftright("slot", 15).alias("bucket"), (F.col("slot") % _BUCKET_BITS).alias("place"))
@@ -111,44 +117,113 @@ def _filter(grams: DataFrame) -> Filter:
     bits = np.zeros((FILTER_BITS // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
     for row in buckets.collect():
         bits[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
-    return Filter(bits.ravel())
+    bits = bits.ravel()
+    members = int(np.bitwise_count(bits).sum(dtype=np.int64))
+    while len(bits) > 1 and 64 * members <= 8 * len(bits):
+        bits = bits[: len(bits) // 2] | bits[len(bits) // 2 :]
+    return Filter(bits)
+
 
+def _found_grams(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``grams, context, suffix`` of all sequences of ``size`` tokens, run by run of texts.
 
-def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
+    The parts of a sequence are all its tokens but the last and all but the first; a single token is its own suffix.
+    """
+    for batch in batches:
+        for _, _, tokens, starts in _token_runs(batch.column("text")):
+            if size == 1:
+                yield tokens, np.zeros_like(tokens), tokens
+                continue
+            parts = _grams(tokens, size - 1)
+            inside = within_texts(starts, size, max(len(parts) - 1, 0))
+            context, suffix = parts[:-1][inside], parts[1:][inside]
+            yield _joined(context, suffix), context, suffix
+
+
+def _shelved(held: list[np.ndarray]) -> pa.RecordBatch:
+    """Numbers of sequences in rows of equal upper halves, each as often as it was held, up to the least count."""
+    numbers, times = np.unique(np.concatenate(held), return_counts=True)
+    numbers = np.repeat(numbers, np.minimum(times, MIN_COUNT))
+    shelves, first = np.unique(numbers >> np.uint32(16), return_index=True)
+    bounds = np.append(first, len(numbers)).astype(np.int32) * 2
+    places = numbers.astype(np.uint16)
+    column = pa.Array.from_buffers(pa.binary(), len(shelves), [None, pa.py_buffer(bounds), pa.py_buffer(places)])
+    return pa.RecordBatch.from_arrays([pa.array(shelves.astype(np.int32)), column], names=["shelf", "places"])
+
+
+def _number_grams(size: int, seen: Filter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Numbers of the sequences of ``size`` tokens of which both parts are ``seen``."""
+    held, n = [], 0
+    for grams, context, suffix in _found_grams(size, batches):
+        held.append(grams[seen.may_hold(context) & seen.may_hold(suffix)].astype(np.uint32))
+        n += len(held[-1])
+        if n >= COUNT_NUMBERS:
+            yield _shelved(held)
+            held, n = [], 0
+    if n:
+        yield _shelved(held)
+
+
+def _frequent_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Numbers that occur :data:`MIN_COUNT` times or more, given rows in the order of their shelves."""
+
+    def frequent(numbers: np.ndarray) -> pa.RecordBatch:
+        found, times = np.unique(numbers, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found[times >= MIN_COUNT].astype(np.int64))], names=["gram"])
+
+    held = np.empty(0, np.uint32)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        shelves, places = batch.column("shelf").to_numpy().astype(np.uint32), batch.column("places")
+        bounds = np.frombuffer(places.buffers()[1], np.int32)[places.offset : places.offset + len(places) + 1] // 2
+        numbers = np.frombuffer(places.buffers()[2], np.uint16)[bounds[0] : bounds[-1]]
+        held = np.concatenate((held, np.repeat(shelves << np.uint32(16), np.diff(bounds)) | numbers))
+        # The last shelf may go on in the next batch.
+        ended = held >> np.uint32(16) != shelves[-1]
+        yield frequent(held[ended])
+        held = held[~ended]
+    yield frequent(held)
+
+
+def _frequent(texts: DataFrame, size: int, seen: Filter) -> Filter:
+    """A filter of the sequences of ``size`` tokens that may occur often enough; it misses none that do."""
+    shared = texts.sparkSession.sparkContext.broadcast(seen)
+    found = _filter(
+        texts.mapInArrow(lambda batches: _number_grams(size, shared.value, batches), "shelf int, places binary")
+        .repartition("shelf").sortWithinPartitions("shelf").mapInArrow(_frequent_numbers, "gram long")
+    )
+    shared.unpersist()
+    return found
+
+
+def _counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     grams, context, suffix = np.concatenate(held, axis=1)
+    held.clear()
     _, at, counts = np.unique(grams, return_index=True, return_counts=True)
     columns = [context[at].view(np.int64), suffix[at].view(np.int64), counts]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["context", "suffix", "n"])
+    found = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["context", "suffix", "n"])
+    del grams, context, suffix
+    for first in range(0, len(found), BATCH_ROWS):
+        yield found.slice(first, BATCH_ROWS)
 
 
-def _count_grams(size: int, seen: Filter | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count sequences of ``size`` tokens, less those of which a part is not ``seen``.
-
-    A sequence is named by its parts, all tokens but the last and all but the first; a single token is its own suffix.
-    """
+def _count_grams(size: int, frequent: Filter | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count sequences of ``size`` tokens by their parts, less those that are not ``frequent``."""
     held, n = [], 0
-    for batch in batches:
-        for _, _, tokens, starts in _token_runs(batch.column("text")):
-            if seen is None:
-                found = np.stack((tokens, np.zeros_like(tokens), tokens))
-            else:
-                parts = _grams(tokens, size - 1)
-                known = seen.may_hold(parts)
-                context, suffix = parts[:-1], parts[1:]
-                chosen = within_texts(starts, size, len(context)) & known[:-1] & known[1:]
-                context, suffix = context[chosen], suffix[chosen]
-                found = np.stack((_joined(context, suffix), context, suffix))
-            held.append(found)
-            n += found.shape[1]
-            if n >= COUNT_TOKENS:
-                yield _counted(held)
-                held, n = [], 0
+    for found in _found_grams(size, batches):
+        found = np.stack(found)
+        held.append(found if frequent is None else found[:, frequent.may_hold(found[0])])
+        n += held[-1].shape[1]
+        if n >= COUNT_TOKENS:
+            yield from _counted(held)
+            n = 0
     if n:
-        yield _counted(held)
+        yield from _counted(held)
 
 
-def _gram_counts(texts: DataFrame, size: int, seen: Filter | None) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(seen)
+def _gram_counts(texts: DataFrame, size: int, frequent: Filter | None) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
     return (
         texts.mapInArrow(lambda batches: _count_grams(size, shared.value, batches), "context long, suffix long, n long")
         .groupBy("context", "suffix").agg(F.sum("n").alias("n"))
@@ -184,7 +259,7 @@ def learn(docs: DataFrame, context_words: int = CONTEXT_WORDS) -> Model:
     entries = words.select("gram", F.lit(True).alias("is_word"), "n", F.lit(0.0).alias("weight"))
     shorter = words.where(F.col("n") >= MIN_COUNT).withColumn("chance", (F.col("n") + 1) / F.lit(float(n_tokens + n_distinct + 1)))
     for size in range(2, context_words + 2):
-        counts = _gram_counts(texts, size, _filter(shorter)).where(F.col("n") >= MIN_COUNT)
+        counts = _gram_counts(texts, size, _frequent(texts, size, _filter(shorter))).where(F.col("n") >= MIN_COUNT)
         grams = materialize(
             counts.join(shorter.select(F.col("gram").alias("context"), F.col("n").alias("total")), "context")
             .join(shorter.select(F.col("gram").alias("suffix"), F.col("chance").alias("below")), "suffix")
@@ -230,6 +305,8 @@ def _score_texts(
                 grams = longer if size == 1 else _joined(longer[:-1], longer[1:])
                 longer = grams
                 inside = np.flatnonzero(within_texts(starts, size, len(grams)))
+                # In the order of their hashes, sequences are found faster.
+                inside = inside[np.argsort(grams[inside])]
                 grams, text = grams[inside], np.searchsorted(starts, inside, "right") - 1
                 found = np.zeros(len(grams), bool)
                 if len(hot.grams):
@@ -269,6 +346,22 @@ def _held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % HOLD_OUT[0] == HOLD_OUT[1]
 
 
+def _level(n: str) -> Column:
+    """Counts in steps of about a tenth."""
+    return F.floor(8 * F.log2(n))
+
+
+def _least_hot_level(entries: DataFrame) -> int:
+    """The lowest level of counts from which on there are no more than :data:`HOT_ENTRIES` entries, of two or more."""
+    least, n = 1 << 10, 0
+    for level, size in sorted(entries.where("n > 1").groupBy(_level("n")).count().collect(), reverse=True):
+        n += size
+        if n > HOT_ENTRIES:
+            break
+        least = level
+    return least
+
+
 def score_texts(docs: DataFrame, model: Model, context_words: int = CONTEXT_WORDS) -> DataFrame:
     """Scores of every row of ``docs`` (doc_id, text) under what :func:`learn` returned for the same ``context_words``.
 
@@ -283,11 +376,11 @@ def score_texts(docs: DataFrame, model: Model, context_words: int = CONTEXT_WORD
     entries = model.entries.withColumn("base", F.when(F.col("is_word"), F.log10(F.col("n") + 1.0)).otherwise(0.0)).select(
         "gram", "is_word", "n", "base", (F.col("base") + F.col("weight")).alias("gain")
     )
-    is_hot = F.col("n") >= max(2, int(HOT_SHARE * model.n_tokens))
-    listed = entries.where(is_hot).toPandas()
-    grams = listed["gram"].to_numpy(np.int64).view(np.uint64)
+    is_hot = _level("n") >= _least_hot_level(entries)
+    listed = entries.where(is_hot).drop("n").toArrow()
+    grams = listed["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
-    hot = Hot(grams[order], *(listed[c].to_numpy(np.float64)[order] for c in ("is_word", "base", "gain")))
+    hot = Hot(grams[order], *(listed[c].to_numpy()[order] for c in ("is_word", "base", "gain")))
     rare = entries.where(~is_hot).drop("n")
     shared = spark.sparkContext.broadcast((hot, _filter(rare)))
     no_count = -float(np.log10(model.n_tokens + model.n_distinct + 1))

@@ -206,6 +206,17 @@ def test_suffix_tree_equals_plain_counting(spark, data_root):
             assert row["score"] == pytest.approx(wanted, abs=1e-6)
 
 
+def test_only_frequent_sequences_are_counted_by_name(spark):
+    """Each word is frequent here, but only one pair of them is; its occurrences are spread over tasks."""
+    words = numbered(0, 40)
+    rare = [(f"{a} {b}",) for i, a in enumerate(words) for b in words[i + 1 :]]
+    texts = spark.createDataFrame([*rare, *[("often so",)] * suffix_model.MIN_COUNT], "text string").repartition(4)
+    every = suffix_model.Filter(np.full(1, 255, np.uint8))
+    counts = suffix_model._gram_counts(texts, 2, suffix_model._frequent(texts, 2, every)).collect()
+    # Last words of texts come before the same end token: 39 of them and the frequent one, 32 of those often enough.
+    assert sorted(r["n"] for r in counts) == sorted([suffix_model.MIN_COUNT] * 2 + list(range(suffix_model.MIN_COUNT, 40)))
+
+
 def test_token_ids_round_trip(spark, docs, tmp_path):
     file = os.path.join(os.environ["TOKENIZER_DIR"], token_planes.TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(file)
