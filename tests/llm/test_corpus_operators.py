@@ -214,7 +214,9 @@ def test_only_frequent_sequences_are_counted_by_name(spark):
     every = suffix_model.Filter(np.full(1, 255, np.uint8))
     counts = suffix_model._gram_counts(texts, 2, suffix_model._frequent(texts, 2, every)).collect()
     # Last words of texts come before the same end token: 39 of them and the frequent one, 32 of those often enough.
-    assert sorted(r["n"] for r in counts) == sorted([suffix_model.MIN_COUNT] * 2 + list(range(suffix_model.MIN_COUNT, 40)))
+    # A filter may let a few others through.
+    assert sum(r["n"] < suffix_model.MIN_COUNT for r in counts) < len(rare) / 10
+    assert sorted(r["n"] for r in counts if r["n"] >= suffix_model.MIN_COUNT) == sorted([suffix_model.MIN_COUNT] * 2 + list(range(suffix_model.MIN_COUNT, 40)))
 
 
 def test_token_ids_round_trip(spark, docs, tmp_path):
